@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bazaar.operators.relational import scalar_row
 from bazaar.plans.sales import RANGE_END, RANGE_START, _enriched
 from bazaar.plans.shop import valid_orders
-from bazaar.sources.tables import Tables
+from bazaar.sources.tables import SOURCE_TABLES, Tables, read_table
 
 
 def profile(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -194,3 +194,42 @@ def gmv_forecast_arima(spark: SparkSession, root: str, horizon: int = 14,
                     .otherwise(path["out"]).alias("f"))
     return fc.select("root_cat", F.posexplode("f").alias("h", "forecast")).select(
         "root_cat", F.date_add(F.lit(end), F.col("h") + 1).alias("day"), "forecast")
+
+
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Type, rows, nulls, exact distinct values and candidate-key flag of every column of a table.
+
+    Values are unpivoted to (column, value) and reduced with one grouping, so
+    distinct counts cost one shuffle of partially aggregated values instead of
+    one expanded copy of the table per column.
+    """
+    fields = df.schema.fields
+    as_text = [F.hex(F.col(f.name)) if f.dataType.simpleString() == "binary" else F.col(f.name).cast("string")
+               for f in fields]
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("ordinal"), v.alias("v")) for i, v in enumerate(as_text)])).alias("x"))
+    per_value = long.groupBy("x.ordinal", "x.v").agg(F.count("*").alias("n"))
+    stats_ = per_value.groupBy("ordinal").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("v").alias("distinct_count"))
+    types = df.sparkSession.createDataFrame(
+        [(table, f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "table_name string, column_name string, ordinal int, data_type string")
+    out = types.join(stats_, "ordinal", "left")
+    return out.select("table_name", "column_name", F.col("ordinal").cast("int"), "data_type",
+                      F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+                      F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+                      F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+                      ((F.coalesce("null_count", F.lit(0)) == 0)
+                       & (F.coalesce("distinct_count", F.lit(0)) == F.coalesce("row_count", F.lit(0))))
+                      .alias("candidate_key"))
+
+
+def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Data dictionary of the shop's source tables, one row per table column."""
+    out = None
+    for name in SOURCE_TABLES:
+        p = column_profile(read_table(spark, root, name), name)
+        out = p if out is None else out.unionByName(p)
+    return out

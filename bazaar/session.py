@@ -72,9 +72,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
     folder sits next to them and is unique per call.
     """
     root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
     path = f"{root}/bazaar-out/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    if ":" not in path.split("/")[0]:
+        os.makedirs(path, exist_ok=True)
     return path
 
 
