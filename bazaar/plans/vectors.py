@@ -19,19 +19,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators.relational import top_k_per_group
-from bazaar.session import work_dir
+from bazaar.session import cut_lineage, work_dir
 from bazaar.sources.tables import Tables
 
 BLOCK_ROWS = 1024
 
 
+def _norm(c):
+    return F.sqrt(F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+
+
 def _unit(c):
-    norm = F.sqrt(F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+    norm = _norm(c)
     return F.transform(c, lambda x: x.cast("double") / norm)
 
 
+def _has_direction(c):
+    return c.isNotNull() & F.forall(c, lambda x: x.isNotNull() & ~F.isnan(x)) & (_norm(c) > 0)
+
+
+def usable(vectors: DataFrame, vec_col: str = "embedding") -> DataFrame:
+    """Vectors that have a direction: not null, no null element, non-zero length."""
+    return vectors.filter(_has_direction(F.col(vec_col)))
+
+
+def unit_vector(c):
+    """ML vector of the unit-length array; the guard keeps the conversion off unusable rows
+    even when the optimizer moves inferred null filters below this projection."""
+    return F.when(_has_direction(c), array_to_vector(_unit(c)))
+
+
 def exact_neighbours(vectors: DataFrame, k: int, id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
     """Top ``k`` other vectors by cosine similarity for every vector: (vec_id, neighbour_id, similarity)."""
+    vectors = usable(vectors, vec_col)
     n = vectors.count()
     blocks = max(1, math.ceil(n / BLOCK_ROWS))
     v = vectors.select(F.col(id_col).alias("id"), _unit(F.col(vec_col)).alias("u"),
@@ -85,9 +105,13 @@ def embedding_knn(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def embedding_pca(spark: SparkSession, root: str, k: int = 3, target: str | None = None) -> DataFrame:
-    """Projections of the centred vectors on the top three principal components, signs fixed."""
-    e = Tables(spark, root).embeddings.select(
-        "vec_id", array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("x"),
+    """Projections of the centred vectors on the top three principal components, signs fixed.
+
+    Rows without a complete vector have no projection and are left out.
+    """
+    e = usable(Tables(spark, root).embeddings).select(
+        "vec_id", F.when(_has_direction(F.col("embedding")),
+                         array_to_vector(F.transform("embedding", lambda x: x.cast("double")))).alias("x"),
         F.transform("embedding", lambda x: x.cast("double")).alias("a"))
     model = PCA(k=k, inputCol="x", outputCol="p").fit(e)
     pc = np.array(model.pc.toArray(), copy=True)
@@ -113,7 +137,9 @@ def embedding_pca(spark: SparkSession, root: str, k: int = 3, target: str | None
 def vector_similarity_join(spark: SparkSession, root: str, radius: float = 1.2, seed: int = 17,
                            bucket_length: float = 2.5, tables: int = 8) -> DataFrame:
     """Pairs of unit vectors within a Euclidean radius via random-projection LSH (exact distances)."""
-    e = Tables(spark, root).embeddings.select("vec_id", array_to_vector(_unit(F.col("embedding"))).alias("x"))
+    # Materialised first: MLlib's hashing UDFs must never see the rows the filter removes.
+    e = cut_lineage(usable(Tables(spark, root).embeddings)
+                    .select("vec_id", unit_vector(F.col("embedding")).alias("x")))
     lsh = BucketedRandomProjectionLSH(inputCol="x", outputCol="h", bucketLength=bucket_length,
                                       numHashTables=tables, seed=seed).fit(e)
     pairs = lsh.approxSimilarityJoin(e, e, radius, distCol="distance")
