@@ -9,12 +9,13 @@ lineage stay short however many rounds run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.session import cut_lineage
+from bazaar.session import cut_lineage, work_dir
 
 CHECKPOINT_EVERY = 4
 
@@ -200,43 +201,84 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int) -> Dat
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             seeds: Sequence[int] | None = None, tol: float = 1e-12,
-             max_iter: int = 500) -> DataFrame:
+             seeds: Sequence[int] | None = None, rel_tol: float = 1e-7,
+             max_iter: int = 2000, chunk: int = 10) -> DataFrame:
     """PageRank with dangling mass redistributed; personalised when ``seeds`` are given.
 
-    rank(v) = (1-d) t(v) + d (sum rank(u)/out(u) over u->v + D t(v)), with t
-    uniform over all vertices, or uniform over the seeds. Iterates until the L1
-    change falls below ``tol``. Each round reads two scalars (dangling mass and
-    the change) and nothing else.
+    The fixed point of rank(v) = (1-d) t(v) + d (sum rank(u)/out(u) over u->v
+    + D t(v)), with D the rank on vertices without out-edges and t uniform
+    (or uniform over the seeds), is the solution z of z = d A z + t scaled to
+    sum 1, because the dangling mass is spread by the same vector t. That
+    iteration needs no global scalar, so ``chunk`` steps are chained in one
+    plan and only then checkpointed and tested. The L1 distance to the fixed
+    point is at most d/(1-d) times the last change; the loop stops when that
+    bound is below ``rel_tol / 2`` times the smallest positive value, which
+    keeps every normalised rank within ``rel_tol`` relative of the fixed point.
+
+    A step is one join and one aggregate: the state joins the edge list plus
+    one self row per vertex (hash-partitioned by source and cached once), and
+    a group-by on the target yields both the incoming contributions and the
+    vertex's own attributes, so the state appears once per step.
     """
     n = vertices.count()
+    spark = edges.sparkSession
+    links = edges.select("src", "dst", F.lit(False).alias("own"))
+    own = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(True).alias("own"))
+    read_edges = bucketed_by_source(links.unionByName(own))
     outd = edges.groupBy("src").agg(F.count("*").alias("out_degree"))
     v = vertices.select("id").join(outd.withColumnRenamed("src", "id"), "id", "left").na.fill(0)
-    v = v.cache()
     if seeds:
         seed_set = [int(s) for s in seeds]
         tele = F.when(F.col("id").isin(seed_set), F.lit(1.0 / len(seed_set))).otherwise(F.lit(0.0))
-        rank = v.select("id", "out_degree", tele.alias("tele"), tele.alias("rank"))
     else:
-        rank = v.select("id", "out_degree", F.lit(1.0 / n).alias("tele"), F.lit(1.0 / n).alias("rank"))
-    rank = _settle(rank, 0)
-    for i in range(1, max_iter + 1):
-        dangling = rank.filter(F.col("out_degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
-        contrib = (rank.filter(F.col("out_degree") > 0)
-                   .join(edges, rank.id == edges.src)
-                   .groupBy(F.col("dst").alias("id"))
-                   .agg(F.sum(F.col("rank") / F.col("out_degree")).alias("c")))
-        new = (rank.join(contrib, "id", "left")
-               .select("id", "out_degree", "tele", "rank",
-                       ((1 - damping) * F.col("tele")
-                        + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling) * F.col("tele")))
-                       .alias("new_rank")))
-        new = _settle(new, i)
-        delta = new.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank")))).first()[0]
-        rank = new.select("id", "out_degree", "tele", F.col("new_rank").alias("rank"))
-        if delta < tol:
+        tele = F.lit(1.0 / n)
+    z = cut_lineage(v.select("id", "out_degree", tele.alias("tele"), tele.alias("z")))
+
+    def own_value(c: str):
+        return F.max(F.when(F.col("own"), F.col(c))).alias(c)
+
+    steps = 0
+    while steps < max_iter:
+        cur = z
+        for _ in range(chunk):
+            e = read_edges()
+            j = cur.join(e, cur.id == e.src)
+            agg = j.groupBy(F.col("dst").alias("id")).agg(
+                F.sum(F.when(~F.col("own"), F.col("z") / F.col("out_degree"))).alias("c"),
+                own_value("out_degree"), own_value("tele"), F.max(F.when(F.col("own"), F.col("z"))).alias("prev"))
+            cur = agg.select("id", "out_degree", "tele", "prev",
+                             (damping * F.coalesce("c", F.lit(0.0)) + F.col("tele")).alias("z"))
+            steps += 1
+        cur = cut_lineage(cur)
+        st = cur.agg(F.sum(F.abs(F.col("z") - F.col("prev"))).alias("delta"),
+                     F.min(F.when(F.col("z") > 0, F.col("z"))).alias("low")).first()
+        z = cur.select("id", "out_degree", "tele", "z")
+        if st["delta"] * damping / (1 - damping) <= rel_tol / 2 * st["low"]:
             break
-    return rank.select("id", F.col("rank").alias("pagerank"))
+    total = z.agg(F.sum("z")).first()[0]
+    out = cut_lineage(z.select("id", (F.col("z") / F.lit(total)).alias("pagerank")))
+    spark.sql(f"DROP TABLE IF EXISTS {read_edges.table}")
+    return out
+
+
+def bucketed_by_source(edges: DataFrame):
+    """Store edges as a table bucketed by ``src`` and return a reader of fresh copies.
+
+    Each read has its own attribute ids and reports the bucketing, so a join on
+    ``src`` inside an iterated plan never shuffles the edges; only messages move.
+    """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"bazaar_edges_{uuid.uuid4().hex}"
+    path = work_dir(spark, "edges")
+    (edges.write.bucketBy(parts, "src").sortBy("src").option("path", path)
+     .mode("overwrite").saveAsTable(name))
+
+    def read() -> DataFrame:
+        return spark.table(name)
+
+    read.table = name
+    return read
 
 
 def oriented_edges(edges: DataFrame) -> DataFrame:
