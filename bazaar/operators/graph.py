@@ -20,11 +20,30 @@ from bazaar.session import cut_lineage, work_dir
 CHECKPOINT_EVERY = 4
 
 
-def _settle(df: DataFrame, round_no: int) -> DataFrame:
-    """Cache every round; checkpoint reliably every few rounds to cut lineage."""
-    if round_no % CHECKPOINT_EVERY == 0:
-        return cut_lineage(df)
-    return df.cache()
+class Rounds:
+    """The per-round states of one iterative algorithm.
+
+    Every round is cached and every few rounds checkpointed reliably to cut
+    lineage. ``finish`` checkpoints the result and then releases all the
+    algorithm's own caches, which nothing depends on any more.
+    """
+
+    def __init__(self) -> None:
+        self.cached: list[DataFrame] = []
+
+    def keep(self, df: DataFrame, round_no: int) -> DataFrame:
+        if round_no % CHECKPOINT_EVERY == 0:
+            return cut_lineage(df)
+        df = df.cache()
+        self.cached.append(df)
+        return df
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        out = cut_lineage(result)
+        for df in self.cached:
+            df.unpersist()
+        self.cached = []
+        return out
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -50,8 +69,9 @@ def propagate_min(vertices: DataFrame, edges: DataFrame, labels: DataFrame | Non
     Only vertices whose label changed in a round send messages in the next
     one, so late rounds touch little data.
     """
+    rounds = Rounds()
     lab = labels if labels is not None else vertices.select("id", F.col("id").alias("label"))
-    lab = _settle(lab, 0)
+    lab = rounds.keep(lab, 0)
     active = lab
     for i in range(1, max_rounds + 1):
         msgs = (active.join(edges, active.id == edges.src)
@@ -59,12 +79,12 @@ def propagate_min(vertices: DataFrame, edges: DataFrame, labels: DataFrame | Non
         best = msgs.groupBy("id").agg(F.min("cand").alias("cand"))
         changed = (lab.join(best, "id").filter(F.col("cand") < F.col("label"))
                    .select("id", F.col("cand").alias("label")))
-        changed = _settle(changed, i)
+        changed = rounds.keep(changed, i)
         if changed.isEmpty():
-            return lab
+            return rounds.finish(lab)
         lab = (lab.join(changed.withColumnRenamed("label", "new"), "id", "left")
                .select("id", F.coalesce("new", "label").alias("label")))
-        lab = _settle(lab, i)
+        lab = rounds.keep(lab, i)
         active = changed
     raise RuntimeError("label propagation did not converge")
 
@@ -114,7 +134,8 @@ def strong_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 def _backward_reach(roots: DataFrame, rev_edges: DataFrame) -> DataFrame:
     """Vertices reached from each root along ``rev_edges``: (id, label)."""
-    reached = _settle(roots, 0)
+    rounds = Rounds()
+    reached = rounds.keep(roots, 0)
     frontier = reached
     i = 0
     while True:
@@ -122,10 +143,10 @@ def _backward_reach(roots: DataFrame, rev_edges: DataFrame) -> DataFrame:
         nxt = (frontier.join(rev_edges, frontier.id == rev_edges.src)
                .select(F.col("dst").alias("id"), "label").distinct()
                .join(reached.select("id"), "id", "left_anti"))
-        nxt = _settle(nxt, i)
+        nxt = rounds.keep(nxt, i)
         if nxt.isEmpty():
-            return reached
-        reached = _settle(reached.unionByName(nxt), i)
+            return rounds.finish(reached)
+        reached = rounds.keep(reached.unionByName(nxt), i)
         frontier = nxt
 
 
@@ -135,8 +156,9 @@ def shortest_hops(edges: DataFrame, sources: DataFrame, max_hops: int | None = N
     ``sources(id)``; a multi-source breadth-first search where the frontier is
     anti-joined against what is already reached.
     """
-    reached = _settle(sources.select(F.col("id").alias("source"), "id",
-                                     F.lit(0).alias("distance")), 0)
+    rounds = Rounds()
+    reached = rounds.keep(sources.select(F.col("id").alias("source"), "id",
+                                         F.lit(0).alias("distance")), 0)
     frontier = reached
     hop = 0
     while max_hops is None or hop < max_hops:
@@ -145,12 +167,12 @@ def shortest_hops(edges: DataFrame, sources: DataFrame, max_hops: int | None = N
                .select("source", F.col("dst").alias("id")).distinct()
                .join(reached.select("source", "id"), ["source", "id"], "left_anti")
                .withColumn("distance", F.lit(hop)))
-        nxt = _settle(nxt, hop)
+        nxt = rounds.keep(nxt, hop)
         if nxt.isEmpty():
             break
-        reached = _settle(reached.unionByName(nxt), hop)
+        reached = rounds.keep(reached.unionByName(nxt), hop)
         frontier = nxt
-    return reached
+    return rounds.finish(reached)
 
 
 def bfs_paths(edges: DataFrame, starts: DataFrame, targets: DataFrame, max_hops: int) -> DataFrame:
@@ -164,13 +186,14 @@ def bfs_paths(edges: DataFrame, starts: DataFrame, targets: DataFrame, max_hops:
     visited = frontier.select("start_id", "id")
     tg = targets.select(F.col("id").alias("tid"))
     found = None
+    rounds = Rounds()
     for hop in range(1, max_hops + 1):
         step = (frontier.join(edges, frontier.id == edges.src)
                 .select("start_id", F.col("dst").alias("id"),
                         F.concat("path", F.array("dst")).alias("path"))
                 .join(visited, ["start_id", "id"], "left_anti")
                 .groupBy("start_id", "id").agg(F.min("path").alias("path")))
-        step = _settle(step, hop)
+        step = rounds.keep(step, hop)
         hits = (step.join(tg, step.id == tg.tid).filter(F.col("id") != F.col("start_id"))
                 .groupBy("start_id").agg(F.min("path").alias("path"))
                 .select("start_id", F.element_at("path", -1).alias("end_id"),
@@ -178,26 +201,27 @@ def bfs_paths(edges: DataFrame, starts: DataFrame, targets: DataFrame, max_hops:
         if found is not None:
             hits = hits.join(found.select("start_id"), "start_id", "left_anti")
         found = hits if found is None else found.unionByName(hits)
-        found = _settle(found, hop)
-        visited = _settle(visited.unionByName(step.select("start_id", "id")), hop)
+        found = rounds.keep(found, hop)
+        visited = rounds.keep(visited.unionByName(step.select("start_id", "id")), hop)
         frontier = step
         if step.isEmpty():
             break
-    return found
+    return rounds.finish(found)
 
 
 def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int) -> DataFrame:
     """Synchronous label propagation: most frequent neighbour label, smallest on ties."""
     nb = undirected(edges)
     lab = vertices.select("id", F.col("id").alias("label"))
+    kept = Rounds()
     for i in range(1, rounds + 1):
         counts = (nb.join(lab.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id"), "label").agg(F.count("*").alias("n")))
         best = counts.groupBy("id").agg(F.max(F.struct("n", (-F.col("label")).alias("neg"))).alias("b"))
         lab = (lab.join(best, "id", "left")
                .select("id", F.coalesce(-F.col("b.neg"), F.col("label")).alias("label")))
-        lab = _settle(lab, i)
-    return lab
+        lab = kept.keep(lab, i)
+    return kept.finish(lab)
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
