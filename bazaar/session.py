@@ -50,6 +50,18 @@ def apply_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions and classes by value into Python tasks.
+
+    Used by the few modules whose code runs inside tasks (HTML parsing, paged
+    report fetches), so executors need not have this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set to a fresh local folder only when unset locally."""
     sc = spark.sparkContext

@@ -19,6 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.session import ship_by_value
+
+ship_by_value(__name__)
+
 PAGE_FIELDS = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("sku", T.StringType()),

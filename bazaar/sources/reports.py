@@ -16,6 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from bazaar.session import ship_by_value
+
+ship_by_value(__name__)
+
 Transport = Callable[[dt.date, int], str]
 
 REPORT_ROW = T.StructType([
