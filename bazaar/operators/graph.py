@@ -90,8 +90,46 @@ def propagate_min(vertices: DataFrame, edges: DataFrame, labels: DataFrame | Non
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Weak components labelled by their smallest vertex id: (id, component)."""
-    return propagate_min(vertices, undirected(edges)).withColumnRenamed("label", "component")
+    """Weak components labelled by their smallest vertex id: (id, component).
+
+    Alternating large-star and small-star rounds: every round re-links neighbours to
+    the smallest id among them, which turns each component into a star in a number of
+    rounds that grows with the logarithm of its size, not with its diameter. Edges are
+    re-linked one by one, so a vertex with very many neighbours is never gathered.
+    """
+    links = cut_lineage(_downward(edges))
+    before = None
+    while True:
+        links = cut_lineage(_small_star(_large_star(links)))
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if now == before:
+            break
+        before = now
+    roots = links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    return (vertices.select("id").join(roots, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its larger to its smaller end."""
+    return (edges.filter(F.col("src") != F.col("dst"))
+            .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest id around that vertex."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("low")).select(F.col("src").alias("at"), F.least("src", "low").alias("low"))
+    return _downward(both.join(least, both.src == least["at"]).filter(F.col("dst") > F.col("src"))
+                     .select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("src").agg(F.min("dst").alias("low"))
+    others = (links.join(least.withColumnRenamed("src", "at"), links.src == F.col("at"))
+              .select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+    return _downward(others.unionByName(least.withColumnRenamed("low", "dst")))
 
 
 def strong_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
