@@ -6,9 +6,11 @@ matrix with its transpose holds all overlap counts. It is computed only in those
 that can hold a link:
 
 1. Documents with equal sets become one row of the matrix.
-2. Two linked sets must share one of the first 20 % of their shingles in any common order
-   (a bound that follows from their sizes). Rows that share such a shingle, directly or
-   through others, form a group; all links are inside groups.
+2. Two linked sets must share a fifteenth of their shingles among the first 27 % of both, in
+   any common order (a bound that follows from their sizes). Rows that find fewer shingles of
+   others there are discarded. Of the rest, pairs that share half as many rare shingles, and rows
+   that share a more frequent one, directly or through others, form groups. All links are
+   inside groups.
 3. Groups are multiplied block by block. Overlap counts are accumulated per pair, pairs
    below the bound their sizes imply are dropped, and only the links that connect
    something new leave the task. A group beyond BLOCK_SHINGLES is cut into parts, and each
@@ -18,16 +20,17 @@ that can hold a link:
 from __future__ import annotations
 
 import hashlib
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.words import slices, split_words
+from bazaar.llm.words import Words, slices, split_words
 from bazaar.operators.graph import connected_components
-from bazaar.session import ship_by_value, work_dir
+from bazaar.session import cut_lineage, ship_by_value, work_dir
 
 ship_by_value(__name__)
 
@@ -36,12 +39,26 @@ SIMILARITY = 80
 """In percent."""
 BLOCK_SHINGLES = 1_000_000
 ORDER_SAMPLE, ORDER_TIMES = 20_000, 4
-"""Shingles found in ORDER_TIMES of about ORDER_SAMPLE sampled documents go last in the order.
-This keeps widespread passages from tying groups together; the links are the same in any order."""
+"""The order is learnt from about ORDER_SAMPLE documents: shingles of frequent words come after
+those of rare ones, and shingles found ORDER_TIMES in the sample come last. This keeps chance
+matches and widespread passages from tying groups together; the links are the same in any order."""
+FEWEST = f"(({SIMILARITY} * n_shingles + 99) div 100 + 14) div 15"
+"""surely_shared(least_size(n_shingles)) in SQL."""
+RARE = 8
+"""Rows up to which all pairs that share a shingle are counted; longer lists are tied as a whole."""
+FILTER_BITS = 1 << 26
 EXPANSION = 4_000_000
 """Overlap increments that a task holds at a time."""
 
 
+class Order(NamedTuple):
+    """Ascending hashes of frequent words, how frequent each is, and ascending widespread shingles."""
+
+    words: np.ndarray
+    frequency: np.ndarray
+    widespread: np.ndarray
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -49,29 +66,50 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every text's distinct shingles as ascending 64-bit hashes, end to end, and where each text begins.
+def hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of a column, their index among the distinct ones, and the hashes of those."""
+    words = split_words(texts)
+    codes, terms = words.encoded()
+    return words, codes, np.array([xxhash.xxh3_64_intdigest(t) for t in terms.to_pylist()], np.uint64)
+
+
+def looked_up(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Index of each value in an ascending table, -1 where it is missing."""
+    if not len(table):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return np.where(table[at] == values, at, -1)
+
+
+def shingle_sets(texts: pa.Array, order: Order | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every text's distinct shingles as ascending 64-bit hashes, end to end, where each text begins,
+    and the shingles' ranks in the given order.
 
     A text of fewer words than a shingle has its whole word sequence as its only one.
     """
-    words = split_words(texts)
-    codes, terms = words.encoded()
-    hashed = np.array([xxhash.xxh3_64_intdigest(t) for t in terms.to_pylist()], np.uint64)[codes]
+    words, codes, hashes = hashed_words(texts)
+    hashed = hashes[codes]
+    common = np.zeros(len(hashes), np.int64) if order is None else np.append(order.frequency, 0)[looked_up(hashes, order.words)]
     counts = words.counts
     windows = np.maximum(counts - SHINGLE + 1, (counts > 0).astype(counts.dtype))
     doc = np.repeat(np.arange(len(texts)), windows)
     start = words.first[:-1][doc] + np.arange(len(doc)) - (np.cumsum(windows) - windows)[doc]
     value = np.minimum(counts, SHINGLE)[doc].astype(np.uint64)
-    padded = np.concatenate([hashed, np.zeros(SHINGLE, np.uint64)])
+    padded, rank = np.append(hashed, np.zeros(SHINGLE, np.uint64)), np.zeros(len(doc), np.int64)
+    frequency = np.append(common[codes], np.zeros(SHINGLE, np.int64))
     for place in range(SHINGLE):
-        word = np.where(place < counts[doc], padded[start + place], np.uint64(0))
+        inside = place < counts[doc]
+        rank += np.where(inside, frequency[start + place], 0)
+        word = np.where(inside, padded[start + place], np.uint64(0))
         value = mix(value * np.uint64(0x9E3779B97F4A7C15) + word)
-    order = np.lexsort((value, doc))
-    value, doc = value[order], doc[order]
+    ascending = np.lexsort((value, doc))
+    value, doc, rank = value[ascending], doc[ascending], rank[ascending]
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (doc[1:] != doc[:-1])
-    value, doc = value[new], doc[new]
-    return value, np.searchsorted(doc, np.arange(len(texts) + 1))
+    value, doc, rank = value[new], doc[new], rank[new]
+    if order is not None:
+        rank[looked_up(value, order.widespread) >= 0] += 1_000_000
+    return value, np.searchsorted(doc, np.arange(len(texts) + 1)), rank
 
 
 def least_overlap(size: np.ndarray | int, other: np.ndarray | int) -> np.ndarray | int:
@@ -83,38 +121,55 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def least_size(size):
+    """Size of the smallest set that can link with one of this size; also the least that the two share."""
+    return -(-SIMILARITY * size // 100)
+
+
+def surely_shared(size):
+    """Shingles that a set must share with a partner at least as large among the first of both.
+
+    Two sets that share all but d shingles of one share k of its first d + k."""
+    return -(-size // 15)
+
+
 def lists(values: np.ndarray, begin: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def widespread(docs: DataFrame) -> np.ndarray:
-    """Shingles of many documents, ascending, from a bounded sample."""
+def learn_order(docs: DataFrame) -> Order:
+    """Frequencies of words, and shingles of many documents, from a bounded sample."""
 
-    def shingles(batches):
+    def count(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(part["text"])[0].view(np.int64))], ["shingle"])
+                _, codes, hashes = hashed_words(part["text"])
+                shingles, times = np.unique(shingle_sets(part["text"])[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(len(hashes) + len(shingles)) < len(hashes)), pa.array(np.append(hashes, shingles).view(np.int64)),
+                     pa.array(np.append(np.bincount(codes, minlength=len(hashes)), times))], ["word", "hash", "n"])
 
     sample = docs.select("text").sample(min(1.0, ORDER_SAMPLE / max(1, docs.count())), seed=7)
-    common = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= ORDER_TIMES)
-    return np.sort(common.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    counted = sample.mapInArrow(count, "word boolean, hash long, n long").groupBy("word", "hash").agg(F.sum("n").alias("n"))
+    found = counted.where(F.col("n") >= ORDER_TIMES).toPandas()
+    found["hash"] = found["hash"].to_numpy(np.int64).view(np.uint64)
+    words = found[found["word"]].sort_values("hash")
+    return Order(words["hash"].to_numpy(), (8 * np.log2(words["n"].to_numpy(float))).astype(np.int64), np.sort(found["hash"][~found["word"]].to_numpy()))
 
 
 def sketch(docs: DataFrame, target: str) -> DataFrame:
     """Store per document row: id, set size, digest of the set, and the shingles one of which any partner shares."""
-    shared = docs.sparkSession.sparkContext.broadcast(widespread(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(learn_order(docs)))
 
     def sketches(batches):
-        common = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
-                values, begin = shingle_sets(part["text"])
-                last = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values if len(common) else np.zeros(len(values), bool)
+                values, begin, rank = shingle_sets(part["text"], Order(*shared.value))
                 size = np.diff(begin)
                 digests = [hashlib.blake2b(values[a:b].tobytes(), digest_size=16).digest() for a, b in zip(begin, begin[1:])]
                 doc = np.repeat(np.arange(len(size)), size)
-                order = np.lexsort((last, doc))
-                first = np.where(size > 0, size - -(-SIMILARITY * size // 100) + 1, 0)
+                order = np.lexsort((rank, doc))
+                first = size - least_size(size) + surely_shared(size)
                 kept = order[np.arange(len(order)) - begin[:-1][doc] < first[doc]]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["text_key"], pa.array(size, pa.int64()), pa.array(digests, pa.binary()),
@@ -127,16 +182,48 @@ def sketch(docs: DataFrame, target: str) -> DataFrame:
     return docs.sparkSession.read.parquet(target)
 
 
+def filter_of(keys: DataFrame, key: str) -> np.ndarray:
+    """A bit map of FILTER_BITS hashed keys: a bounded hint that keeps most other rows out of a shuffle."""
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 32)
+    words = keys.groupBy(F.shiftright(bit, 5).alias("at")).agg(F.bit_or(flag).alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    bits[[row["at"] for row in words]] = [row["bits"] for row in words]
+    return bits
+
+
+def may_be_in(key: Column, bits: np.ndarray, spark: SparkSession) -> Column:
+    shared = spark.sparkContext.broadcast(bits)
+
+    def test(hashed: pa.Array) -> pa.Array:
+        bit = hashed.to_numpy(zero_copy_only=False) % FILTER_BITS
+        return pa.array((shared.value[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1)
+
+    return F.arrow_udf(test, "boolean")(F.xxhash64(key))
+
+
 def candidate_groups(sketches: DataFrame) -> DataFrame:
-    """(row, doc_id, set, n_shingles, group) of the distinct sets that may have a partner."""
-    rows = (sketches.where("n_shingles > 0").groupBy("set")
-            .agg(F.min(F.struct("row", "doc_id", "n_shingles", "first")).alias("r")).select("set", "r.*"))
-    listed = rows.select("row", F.explode("first").alias("shingle"))
-    chained = listed.select("row", F.expr("lag(row) OVER (PARTITION BY shingle ORDER BY row)").alias("previous"))
-    links = chained.where("previous IS NOT NULL").select(F.col("row").alias("src"), F.col("previous").alias("dst")).distinct()
+    """(row, doc_id, text_key, set, n_shingles, group) of the distinct sets that may have a partner."""
+    spark = sketches.sparkSession
+    others = Window.partitionBy("shingle").orderBy("row")
+    shared = F.lag("row").over(others).isNotNull() | F.lead("row").over(others).isNotNull()
+    likely = cut_lineage(sketches.select("row", "n_shingles", F.explode("first").alias("shingle"))
+                         .withColumn("shared", shared).where("shared").groupBy("row", "n_shingles").count()
+                         .where(F.col("count") >= F.expr(FEWEST)).select("row"))
+    rows = cut_lineage(sketches.where(may_be_in(F.col("row"), filter_of(likely, "row"), spark)).join(likely, "row")
+                       .groupBy("set").agg(F.min(F.struct("row", "doc_id", "text_key", "n_shingles", "first")).alias("r")).select("set", "r.*"))
+    listed = rows.withColumn("fewest", F.expr(FEWEST)).select(F.struct("row", "fewest").alias("r"), F.explode("first").alias("shingle"))
+    near = Window.partitionBy("shingle").orderBy("r")
+    listed = listed.select("r", *(F.lag("r", n).over(near).alias(f"r{n}") for n in range(1, RARE + 2)))
+    before = F.when(F.col(f"r{RARE + 1}").isNull(), F.array(*(f"r{n}" for n in range(1, RARE + 1)))).otherwise(F.array("r1"))
+    tied = listed.where(f"r{RARE} IS NOT NULL").select(F.col("r.row").alias("src"), F.explode(before).alias("other")).select("src", F.col("other.row").alias("dst"))
+    pairs = (listed.where(f"r{RARE} IS NULL").select("r", F.explode(F.array(*(f"r{n}" for n in range(1, RARE)))).alias("other")).where("other IS NOT NULL")
+             .groupBy(F.col("r.row").alias("src"), F.col("other.row").alias("dst"))
+             .agg(F.count("*").alias("n"), F.min(F.least("r.fewest", "other.fewest")).alias("fewest"))
+             .where("2 * n >= fewest").select("src", "dst"))
+    links = tied.unionByName(pairs).distinct()
     grouped = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
-    known = sketches.select("row", "doc_id", "set", "n_shingles")
-    return known.join(grouped.select(F.col("id").alias("row"), F.col("component").alias("group")), "row")
+    return rows.drop("first").join(grouped.select(F.col("id").alias("row"), F.col("component").alias("group")), "row")
 
 
 def block_links(rows: np.ndarray, values: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,27 +278,28 @@ def links(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     weight = candidates.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"), F.count("*").alias("sets"))
     placed = (candidates.join(weight.where("sets > 1"), "group")
               .withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
-              .select(F.col("doc_id").alias("id"), "row", "set", "group", "parts", "part"))
+              .select(F.col("doc_id").alias("id"), "row", "set", "group", "parts", "part", "text_key"))
 
     def sets(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                values, begin = shingle_sets(part["text"])
+                values, begin, _ = shingle_sets(part["text"])
                 digests = [hashlib.blake2b(values[a:b].tobytes(), digest_size=16).digest() for a, b in zip(begin, begin[1:])]
                 same = np.array([d == s.as_py() for d, s in zip(digests, part["set"])], bool)  # ids may repeat with other texts
                 table = pa.Table.from_batches([part.select(["row", "group", "parts", "part"])]).append_column("shingles", lists(values, begin))
                 yield from table.filter(pa.array(same)).to_batches()
 
     def multiply(table: pa.Table) -> pa.Table:
+        table = table.take(np.unique(table["row"].to_numpy(), return_index=True)[1])  # repeated documents
         shingles = table["shingles"].combine_chunks()
         rows, begin = table["row"].to_numpy(), shingles.offsets.to_numpy().astype(np.int64)
         src, dst = block_links(rows, shingles.values.to_numpy().view(np.uint64)[begin[0]:begin[-1]], begin - begin[0])
         return pa.table({"src": src, "dst": dst})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(placed, F.col("doc_id").eqNullSafe(F.col("id")))
+    likely = docs.where(may_be_in(text_key(docs["text"]), filter_of(placed, "text_key"), docs.sparkSession))
+    texts = likely.select(F.col("doc_id").cast("long"), "text").join(placed, F.col("doc_id").eqNullSafe(F.col("id")))
     rows = (texts.select("text", "row", "set", "group", "parts", "part")
-            .mapInArrow(sets, "row long, group long, parts int, part int, shingles array<long>")
-            .dropDuplicates(["row"]))
+            .mapInArrow(sets, "row long, group long, parts int, part int, shingles array<long>"))
     others = F.sequence(F.lit(0), F.col("parts") - 1)
     blocks = rows.withColumn("other", F.explode(others)).select(
         "row", "group", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "shingles")
