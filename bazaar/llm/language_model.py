@@ -25,8 +25,8 @@ ship_by_value(__name__)
 END = b""
 """Stands for the end of a document; no word is empty."""
 STATES = 8
-SYMBOLS = 60_000
-COUNTED = 400_000
+SYMBOLS = 50_000
+COUNTED = 100_000
 """Most frequent words whose counts every task holds; counts of rarer ones are joined."""
 SMOOTHING = 0.1
 PIECE = 64
@@ -51,6 +51,19 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def most_frequent(counted: DataFrame) -> list:
+    """At most COUNTED of the words, the most frequent first. The least count is read off a small
+    histogram, so no task sorts the vocabulary."""
+    level = F.floor(16 * F.log2("count")).cast("int")
+    least, found = 10_000, 0
+    for row in counted.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect():
+        found += row.n
+        if found > COUNTED:
+            break
+        least = row.level
+    return sorted(counted.where(level >= least).collect(), key=lambda row: (-row["count"], row.word))
+
+
 @dataclass
 class Model:
     """Start, transition and emission probabilities; emission has a row per symbol."""
@@ -236,10 +249,10 @@ def scored(docs: DataFrame) -> DataFrame:
     count_words(docs.where(~held_out(F.col("doc_id")))).write.parquet(f"{folder}/counts")
     counted = spark.read.parquet(f"{folder}/counts")
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counted.where(F.col("word") != F.lit(END)).orderBy(F.desc("count"), "word").limit(COUNTED).toPandas()
+    top = most_frequent(counted.where(F.col("word") != F.lit(END)))
     ends = counted.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    words = pa.array([END, *top["word"]], pa.binary())
-    counts = np.append([float(ends)], top["count"].to_numpy(float))
+    words = pa.array([END, *(bytes(row.word) for row in top)], pa.binary())
+    counts = np.array([float(ends), *(row["count"] for row in top)])
     encoded = encode(docs, words, counts, f"{folder}/encoded")
 
     smoothed = total + SMOOTHING * (distinct + 1)
