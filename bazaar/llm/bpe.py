@@ -44,7 +44,27 @@ class Encoder:
         self.known: dict[str, list[int]] = {}
 
     def merge(self, data: bytes) -> list[int]:
-        """Apply the merges in rank order, all places of the lowest-ranked pair at a time."""
+        """Apply the merges in rank order, the leftmost place of the lowest-ranked pair first."""
+        if len(data) > 4 * self.leaf:
+            return self.merge_long(data)
+        rank, none = self.ranks.get, len(self.ranks)
+        parts = [data[i:i + 1] for i in range(len(data))]
+        pairs = [rank(data[i:i + 2], none) for i in range(len(data) - 1)]
+        while pairs:
+            lowest = min(pairs)
+            if lowest == none:
+                break
+            i = pairs.index(lowest)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], none)
+        return [self.ranks[part] for part in parts]
+
+    def merge_long(self, data: bytes) -> list[int]:
+        """The same in time that hardly grows faster than the data: all places of a pair at a time."""
         ranks, parts = self.ranks, [data[i:i + 1] for i in range(len(data))]
         while len(parts) > 1:
             joined = [ranks.get(a + b) for a, b in zip(parts, parts[1:])]
