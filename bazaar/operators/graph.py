@@ -167,6 +167,8 @@ def strong_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1
         remaining_v = remaining_v.join(found, "id", "left_anti")
         remaining_e = (remaining_e.join(found.select(F.col("id").alias("src")), "src", "left_anti")
                        .join(found.select(F.col("id").alias("dst")), "dst", "left_anti"))
+    else:
+        raise RuntimeError("strong components did not settle within max_rounds")
     return done if done is not None else vertices.select("id", F.col("id").alias("component"))
 
 
@@ -317,6 +319,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         z = cur.select("id", "out_degree", "tele", "z")
         if st["delta"] * damping / (1 - damping) <= rel_tol / 2 * st["low"]:
             break
+    else:
+        raise RuntimeError("PageRank did not converge within max_iter steps")
     total = z.agg(F.sum("z")).first()[0]
     out = cut_lineage(z.select("id", (F.col("z") / F.lit(total)).alias("pagerank")))
     spark.sql(f"DROP TABLE IF EXISTS {read_edges.table}")

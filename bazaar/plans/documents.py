@@ -30,13 +30,16 @@ def order_documents(orders: DataFrame, lines: DataFrame) -> DataFrame:
                     F.coalesce("lines", F.array().cast(nested.schema["lines"].dataType)).alias("lines")))
 
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def order_documents_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write one JSON document per order and return the documents."""
     t = Tables(spark, root)
     docs = order_documents(t.trade_orders, t.trade_lines)
     target = target or work_dir(spark, "order_documents_export")
-    docs.write.mode("overwrite").json(target)
-    return spark.read.schema(docs.schema).json(target)
+    docs.write.mode("overwrite").option("timestampFormat", MICROSECONDS).json(target)
+    return spark.read.schema(docs.schema).option("timestampFormat", MICROSECONDS).json(target)
 
 
 def order_document_find(spark: SparkSession, root: str, min_qty: int = 3, min_price: float = 100.0) -> DataFrame:

@@ -86,7 +86,7 @@ def hour_weekday_heatmap(spark: SparkSession, root: str, utc_offset_hours: int =
 
 
 def cache_snapshot(spark: SparkSession, root: str,
-                   as_of: dt.datetime = dt.datetime(2025, 12, 1), ttl_days: int = 7) -> DataFrame:
+                   as_of: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc), ttl_days: int = 7) -> DataFrame:
     """Each member's last viewed goods with expiry, as cache key-value rows."""
     ev = events(spark, root).filter((F.col("event_type") == "view") & F.col("member_id").isNotNull()
                                      & F.col("goods_id").isNotNull())
@@ -139,7 +139,7 @@ def event_line_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_event_windows(spark: SparkSession, root: str,
-                       batch_origin: dt.datetime = dt.datetime(2025, 9, 1),
+                       batch_origin: dt.datetime = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc),
                        delay_hours: int = 2) -> DataFrame:
     """Hourly message counts with watermark-based late dropping, replayed exactly.
 

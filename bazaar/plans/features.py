@@ -22,7 +22,7 @@ from bazaar.session import work_dir
 from bazaar.sources.broker import distinct_events
 from bazaar.sources.tables import Tables
 
-CUTOFF = dt.datetime(2025, 11, 1)
+CUTOFF = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
 NUMERIC = ["orders", "spend", "views", "carts", "buys", "reviews", "followers"]
 LEVEL_SLOTS = ["diamond", "gold", "platinum", "silver"]
 

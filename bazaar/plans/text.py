@@ -101,8 +101,8 @@ def review_clean(spark: SparkSession, root: str) -> DataFrame:
                       .cast("int").alias("removed_chars"))
 
 
-EMAIL_RE = r"(?i)[a-z0-9._%+\-]+@(?:[a-z0-9\-]+\.)*[a-z]{2,}"
-PHONE_RE = r"(?<![0-9])(?:\+86 )?1[0-9]{2}([ \-]?)[0-9]{4}\1[0-9]{4}(?![0-9])"
+EMAIL_RE = r"(?i)[a-z0-9._%+\-]+@(?:[a-z0-9\-]+\.)+[a-z]{2,}"
+PHONE_RE = r"(?<![0-9])(?:\+86 )?1[0-9]{2}[ \-]?[0-9]{4}[ \-]?[0-9]{4}(?![0-9])"
 
 
 def review_redaction(spark: SparkSession, root: str) -> DataFrame:

@@ -172,11 +172,15 @@ def canonical_url(c: Column) -> Column:
 
 
 def resolve_links(base: str, hrefs: list[str]) -> list[str]:
+    """Absolute http(s) links; malformed ones are left out."""
     out = []
     for h in hrefs or []:
-        u = urljoin(base, h.strip())
-        if urlsplit(u).scheme.lower() in ("http", "https"):
-            out.append(canonical_url_py(u))
+        try:
+            u = urljoin(base, h.strip())
+            if urlsplit(u).scheme.lower() in ("http", "https"):
+                out.append(canonical_url_py(u))
+        except ValueError:
+            continue
     return out
 
 

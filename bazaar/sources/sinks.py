@@ -38,15 +38,19 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (write to a temp name, then rename)."""
+    """Write a small text file and put it in place of an older one in a single step, so that
+    a reader, or a run after a crash, finds either the old or the new text."""
     fs, hpath, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    hadoop = jvm.org.apache.hadoop.fs
+    option = getattr(hadoop, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(option, 1)
+    overwrite[0] = option.OVERWRITE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(hpath), overwrite)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

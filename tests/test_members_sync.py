@@ -113,6 +113,18 @@ def test_order_sync_clean_law(spark, root):
     assert out.count() == tagged.filter(F.size("reasons") == 0).count()
 
 
+def test_order_sync_clean_rejects(spark, root, tmp_path):
+    tagged = sync.clean_order_rows(read_table(spark, root, "trade_orders"), read_table(spark, root, "members"))
+    failed = tagged.filter(F.size("reasons") > 0).count()
+    assert failed > 0
+    sync.order_sync_clean(spark, root, target=str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/rejects/*").count() == failed
+    before = (tmp_path / "_CURRENT").read_text()
+    with pytest.raises(RuntimeError):
+        sync.order_sync_clean(spark, root, target=str(tmp_path), max_reject_rate=0.0)
+    assert (tmp_path / "_CURRENT").read_text() == before
+
+
 def test_db_round_trip(spark, root):
     back = sync.members_db_round_trip(spark, root)
     src = read_table(spark, root, "members")

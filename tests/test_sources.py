@@ -90,3 +90,13 @@ def test_jobs_run(spark, root):
                documents.order_documents_export, documents.order_document_find, documents.cell_table_scan,
                vectors.embedding_knn, vectors.embedding_pca]:
         assert fn(spark, root).count() >= 0, fn.__name__
+
+
+def test_malformed_links_are_left_out():
+    assert html.resolve_links("https://a.example/x", ["http://[bad/x", "/y"]) == ["https://a.example/y"]
+
+
+def test_exported_orders_keep_microseconds(spark, root):
+    exported = documents.order_documents_export(spark, root).select("order_id", "order_ts")
+    orders = read_table(spark, root, "trade_orders").select("order_id", "order_ts")
+    assert exported.join(orders, ["order_id", "order_ts"], "left_anti").count() == 0
