@@ -257,7 +257,7 @@ def scored(docs: DataFrame) -> DataFrame:
 
     smoothed = total + SMOOTHING * (distinct + 1)
     prior = counts[:SYMBOLS] + SMOOTHING
-    others = smoothed - prior.sum()
+    others = max(smoothed - prior.sum(), SMOOTHING)
     model = train(encoded, np.append(prior, others) / smoothed)
 
     rare = (encoded.select("row", F.explode("rare").alias("word")).join(counted, "word", "left")

@@ -3,7 +3,7 @@
 Long runs of key-like characters are compared under two first-order character Markov
 models, one of random strings and one of ordinary identifiers, by their log-likelihood
 ratio. Both are trained on the corpus itself: values caught by the patterns are labelled
-random, all other runs ordinary. Everything is made of Spark SQL functions.
+random, runs made like names ordinary. Everything is made of Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -20,10 +20,15 @@ PATTERNS = {"assign": ASSIGNED, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{
 """Kinds of known secrets, in the order in which those with one start are listed."""
 RUN = "[A-Za-z0-9+/_=-]{16,}"
 """What the Markov models judge."""
+ORDINARY = "^(?:[_/+=-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|(?<![A-Za-z0-9])[0-9]{1,4}+))++$"
+LONGEST_ORDINARY = 200
+"""Runs made like names: words and short numbers, joined by signs or capitals."""
 LEAST_ASSIGNED = 12
 LEAST_RATIO = math.log(1000)
 """Log-likelihood ratio from which a run counts as random: it outweighs odds of 1 to 1,000."""
 CODES = 128
+BACKOFF = 16
+"""Observations that the overall frequency of a character counts for."""
 
 SPAN = "array<struct<start: int, end: int, value: string>>"
 
@@ -80,24 +85,32 @@ def train(scanned: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of every transition between ASCII characters.
 
     Transitions are counted over all scanned documents; at most CODES squared counts reach
-    the driver. Each unseen transition counts once.
+    the driver.
     """
     values = F.concat(F.transform("assign", lambda s: assigned(s["value"])), F.transform("access", lambda s: s["value"]),
                       F.transform("hex", lambda s: s["value"]))
+    names = F.filter(F.transform("runs", lambda s: s["value"]), lambda v: (F.length(v) <= LONGEST_ORDINARY) & v.rlike(ORDINARY))
     labelled = (scanned.select(values.alias("values"), F.lit(True).alias("random"))
-                .unionByName(scanned.select(F.transform("runs", lambda s: s["value"]).alias("values"), F.lit(False).alias("random"))))
+                .unionByName(scanned.select(names.alias("values"), F.lit(False).alias("random"))))
     counted = (labelled.select("random", F.explode("values").alias("value"))
                .select("random", F.explode(transitions(F.col("value"))).alias("step"))
                .where(F.col("step").between(0, CODES * CODES - 1)).groupBy("random", "step").count().collect())
-    counts = {True: [1.0] * CODES ** 2, False: [1.0] * CODES ** 2}
+    counts = {label: [0] * CODES ** 2 for label in (True, False)}
     for row in counted:
-        counts[row["random"]][row["step"]] += row["count"]
-    ratios = [0.0] * CODES ** 2
+        counts[row["random"]][row["step"]] = row["count"]
+    likely = {label: transition_logs(c) for label, c in counts.items()}
+    return [random - ordinary for random, ordinary in zip(likely[True], likely[False])]
+
+
+def transition_logs(counts: list[int]) -> list[float]:
+    """Log probability of each next character; rarely seen ones lean on how frequent it is overall."""
+    total = sum(counts) + CODES / 2
+    overall = [(sum(counts[b::CODES]) + 0.5) / total for b in range(CODES)]
+    logs = []
     for a in range(0, CODES ** 2, CODES):
-        of = {label: sum(c[a:a + CODES]) for label, c in counts.items()}
-        for step in range(a, a + CODES):
-            ratios[step] = math.log(counts[True][step] / of[True]) - math.log(counts[False][step] / of[False])
-    return ratios
+        seen = sum(counts[a:a + CODES])
+        logs += [math.log((n + BACKOFF * p) / (seen + BACKOFF)) for n, p in zip(counts[a:a + CODES], overall)]
+    return logs
 
 
 def reads_random(value: Column, ratios: list[float]) -> Column:
