@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.text import normalize_query
-from bazaar.operators.relational import clean_lower, scalar_row, top_k_per_group
-from bazaar.session import work_dir
+from bazaar.operators.relational import blank_to_null, clean_lower, scalar_row, top_k_per_group
+from bazaar.session import cut_lineage, work_dir
 from bazaar.sources.broker import decoded_messages, distinct_events, user_key
 from bazaar.sources.tables import Tables
 
@@ -27,16 +27,20 @@ def events(spark: SparkSession, root: str) -> DataFrame:
     return distinct_events(Tables(spark, root).behavior_msgs)
 
 
-def user_sessions_of(ev: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
-    """Sessions per user key: a new one starts after more than ``gap_seconds`` idle."""
-    e = ev.select(user_key(ev).alias("user_key"), "event_id", "event_ts", "event_type")
+def in_sessions(ev: DataFrame, *columns: str, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Events with their user key and session number: a session starts after more than ``gap_seconds`` idle."""
+    e = ev.select(user_key(ev).alias("user_key"), "event_id", "event_ts", "event_type", *columns)
     w = Window.partitionBy("user_key").orderBy("event_ts", "event_id")
     prev = F.lag("event_ts").over(w)
     gap = F.unix_micros("event_ts") - F.unix_micros(prev)
     starts = F.when(prev.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
-    numbered = (e.withColumn("_new", starts)
-                .withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    return (numbered.groupBy("user_key", "_sid")
+    return (e.withColumn("_new", starts)
+            .withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+
+
+def user_sessions_of(ev: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Start, end and activity of each user's sessions."""
+    return (in_sessions(ev, gap_seconds=gap_seconds).groupBy("user_key", "_sid")
             .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
                  F.count("*").alias("events"),
                  F.sum((F.col("event_type") == "view").cast("long")).alias("views"),
@@ -281,3 +285,36 @@ def query_suggest(spark: SparkSession, root: str, max_prefix: int = 4, k: int =
                                .alias("suggestions"))
      .write.mode("overwrite").parquet(target))
     return out
+
+
+def distinct_columns(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Some columns of the distinct events; copies carry equal payloads, so only these are read and shuffled."""
+    return decoded_messages(Tables(spark, root).behavior_msgs).select("event_id", *columns).distinct()
+
+
+def session_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and purchases by the source that the session started from."""
+    ev = distinct_columns(spark, root, "event_ts", "event_type", "member_id", "device_id", "ref")
+    known = in_sessions(ev.where("member_id IS NOT NULL OR device_id IS NOT NULL"), "ref")
+    first = F.min(F.struct("event_ts", "event_id", "ref"))["ref"]
+    sessions = known.groupBy("user_key", "_sid").agg(first.alias("ref"), F.count_if(F.col("event_type") == "buy").alias("buys"))
+    source = F.coalesce(blank_to_null(clean_lower("ref")), F.lit("unknown"))
+    by_source = cut_lineage(sessions.groupBy(source.alias("source")).agg(F.count("*").alias("sessions"), F.sum("buys").alias("buys")))
+    total = scalar_row(by_source.agg(F.sum("buys").alias("buys")))["buys"]
+    return by_source.withColumn("buy_share", F.try_divide(F.col("buys").cast("double"), F.lit(total).cast("double")))
+
+
+def member_interests(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The goods categories that each member's behaviour centres on, with their share of it.
+
+    Events are counted per member and goods before the catalogue is joined.
+    """
+    t = Tables(spark, root)
+    touched = (distinct_columns(spark, root, "member_id", "goods_id").where("member_id IS NOT NULL AND goods_id IS NOT NULL")
+               .groupBy("member_id", "goods_id").agg(F.count("*").alias("n")))
+    named = (t.goods.groupBy("goods_id").agg(F.min("cat_id").alias("cat_id"))
+             .join(t.categories.groupBy("cat_id").agg(F.min("cat_name").alias("cat_name")), "cat_id"))
+    per_category = touched.join(named, "goods_id").groupBy("member_id", "cat_id", "cat_name").agg(F.sum("n").alias("events"))
+    shared = per_category.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("member_id")))
+    top = top_k_per_group(shared, ["member_id"], [F.desc("events"), F.asc("cat_id")], k)
+    return top.select("member_id", F.col("rank").cast("int"), "cat_id", "cat_name", "events", "share")

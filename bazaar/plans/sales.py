@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.operators.relational import (clean_lower, md5_bucket, scalar_row,
@@ -390,3 +390,43 @@ def member_order_history(spark: SparkSession, root: str) -> DataFrame:
             w.rowsBetween(Window.unboundedPreceding, 0)).cast(DEC).alias("running_spend"),
         F.sum("pay_amount").over(w7).cast(DEC).alias("spend_7d"),
         F.dense_rank().over(wr).cast("int").alias("amount_rank"))
+
+
+FUNNEL_STEPS = {"paid": 1, "shipped": 2, "completed": 3, "refunded": 1}
+"""How far each status takes an order; a refund only proves that it was paid."""
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per day that were paid, shipped and completed, with step rates and refund lag."""
+    status = clean_lower("status")
+    step = F.coalesce(*(F.when(status == s, n) for s, n in FUNNEL_STEPS.items()), F.lit(0))
+    per_order = Tables(spark, root).trade_orders.groupBy("order_id").agg(
+        F.max(F.struct("updated_ts", "order_ts"))["order_ts"].alias("order_ts"), F.max(step).alias("step"),
+        F.min(F.when(status == "refunded", F.col("updated_ts"))).alias("refund_ts"))
+    lag = (F.unix_micros("refund_ts") - F.unix_micros("order_ts")) / 86_400_000_000
+    reached = [F.count_if(F.col("step") >= FUNNEL_STEPS[s]).alias(s) for s in ("paid", "shipped", "completed")]
+    daily = (per_order.where("order_ts IS NOT NULL").groupBy(F.to_date("order_ts").alias("day"))
+             .agg(F.count("*").alias("orders"), *reached, F.count("refund_ts").alias("refunds"), F.avg(lag).alias("refund_lag_days")))
+
+    def rate(part: str, whole: str) -> Column:
+        return F.try_divide(F.col(part).cast("double"), F.col(whole)).alias(f"{part}_rate")
+
+    return daily.select("day", "orders", "paid", "shipped", "completed", rate("paid", "orders"), rate("shipped", "paid"),
+                        rate("completed", "shipped"), "refunds", "refund_lag_days")
+
+
+ORDER_STATUS_FUNNEL_SQL = """
+WITH o AS (
+    SELECT order_id, arg_max(order_ts, updated_ts) AS order_ts,
+           bool_or(s IN ('paid', 'shipped', 'completed', 'refunded')) AS p, bool_or(s IN ('shipped', 'completed')) AS h,
+           bool_or(s = 'completed') AS c, min(updated_ts) FILTER (s = 'refunded') AS refund_ts
+    FROM (SELECT *, lower(trim(status)) AS s FROM trade_orders) GROUP BY order_id),
+d AS (
+    SELECT CAST(order_ts AS DATE) AS day, count(*) AS orders, count(*) FILTER (p) AS paid, count(*) FILTER (h) AS shipped,
+           count(*) FILTER (c) AS completed, count(refund_ts) AS refunds,
+           avg((epoch_us(refund_ts) - epoch_us(order_ts)) / 86400e6) AS refund_lag_days
+    FROM o GROUP BY 1)
+SELECT day, orders, paid, shipped, completed, paid / orders AS paid_rate, shipped / nullif(paid, 0) AS shipped_rate,
+       completed / nullif(shipped, 0) AS completed_rate, refunds, refund_lag_days
+FROM d
+"""

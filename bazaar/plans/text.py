@@ -13,10 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.text import WS_PATTERN, nfkc, topics
+from bazaar.functions.text import WS_PATTERN, nfkc, tokens, topics
 from bazaar.operators import text as TX
-from bazaar.operators.relational import clean_lower, md5_bucket, top_k_per_group, trim_ws
-from bazaar.session import work_dir
+from bazaar.operators.relational import clean_lower, md5_bucket, scalar_row, top_k_per_group, trim_ws
+from bazaar.session import cut_lineage, work_dir
 from bazaar.sources.broker import distinct_events
 from bazaar.sources.tables import Tables
 
@@ -191,38 +191,57 @@ def review_summary(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     return out.select("review_id", "summary", F.coalesce("sentences", F.lit(0)).cast("int").alias("sentences"))
 
 
-def review_sentiment_bayes(spark: SparkSession, root: str) -> DataFrame:
-    """Multinomial naive Bayes on review tokens: rated 4-5 positive, 1-2 negative.
+def labelled_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews with text and a clear rating, 4-5 positive (1) and 1-2 negative (0), and their split."""
+    return (reviews.filter(F.col("content").isNotNull() & F.col("rating").isin(1, 2, 4, 5))
+            .select("review_id", "content", F.when(F.col("rating") >= 4, 1).otherwise(0).alias("label"),
+                    split_of("review_id").alias("split")))
+
+
+def train_sentiment(train: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Naive Bayes over tokens: (token, l0, l1) log likelihoods, and the log priors of both classes.
 
-    Term counts per class are one aggregate over the training tokens; scoring
-    is a join of test tokens with per-term log likelihoods and a sum per review.
+    A class without training reviews has the prior minus infinity.
     """
-    r = Tables(spark, root).reviews
-    lab = (r.filter(F.col("content").isNotNull() & F.col("rating").isin(1, 2, 4, 5))
-           .select("review_id", "content", F.when(F.col("rating") >= 4, 1).otherwise(0).alias("label"),
-                   split_of("review_id").alias("split")))
-    train, test = lab.filter(F.col("split") == "train"), lab.filter(F.col("split") == "test")
-    tr_tok = TX.token_rows(train, "review_id", "content").join(train.select("review_id", "label"), "review_id")
+    tr_tok = train.select("label", F.explode(tokens(F.col("content"))).alias("token"))
     prior = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    n_train = sum(prior.values())
     counts = tr_tok.groupBy("token", "label").agg(F.count("*").alias("c"))
-    v = counts.select("token").distinct().count()
-    tot = {r["label"]: r["t"] for r in counts.groupBy("label").agg(F.sum("c").alias("t")).collect()}
-    per_term = counts.groupBy("token").agg(
+    per_term = cut_lineage(counts.groupBy("token").agg(
         F.sum(F.when(F.col("label") == 0, F.col("c")).otherwise(0)).alias("c0"),
-        F.sum(F.when(F.col("label") == 1, F.col("c")).otherwise(0)).alias("c1"))
-    ll = per_term.select("token",
-                         F.log((F.col("c0") + 1) / F.lit(tot.get(0, 0) + v)).alias("l0"),
-                         F.log((F.col("c1") + 1) / F.lit(tot.get(1, 0) + v)).alias("l1"))
-    te_tok = TX.token_rows(test, "review_id", "content")
-    sums = te_tok.join(ll, "token").groupBy("review_id").agg(F.sum("l0").alias("s0"), F.sum("l1").alias("s1"))
-    lp0 = math.log(prior.get(0, 0) / n_train) if prior.get(0) else float("-inf")
-    lp1 = math.log(prior.get(1, 0) / n_train) if prior.get(1) else float("-inf")
-    j = test.select("review_id", "label").join(sums, "review_id", "left").na.fill(0.0, ["s0", "s1"])
-    a0 = F.lit(lp0) + F.col("s0")
-    a1 = F.lit(lp1) + F.col("s1")
-    return j.select("review_id", "label", F.when(a1 >= a0, 1).otherwise(0).alias("predicted"),
-                    (1 / (1 + F.exp(a0 - a1))).alias("prob_positive"))
+        F.sum(F.when(F.col("label") == 1, F.col("c")).otherwise(0)).alias("c1")))
+    size = scalar_row(per_term.agg(F.count("*").alias("v"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("c0", "c1"))))
+    terms = per_term.select("token", *(F.log((F.col(f"c{k}") + 1) / F.lit(size[f"c{k}"] + size["v"])).alias(f"l{k}") for k in (0, 1)))
+    return terms, [math.log(prior[k] / sum(prior.values())) if prior.get(k) else float("-inf") for k in (0, 1)]
+
+
+def sentiment_scores(reviews: DataFrame, terms: DataFrame, priors: list[float]) -> DataFrame:
+    """The reviews with the log posteriors a0 and a1 (up to a shared term) and the probability of class 1."""
+    sums = (TX.token_rows(reviews, "review_id", "content").join(terms, "token")
+            .groupBy("review_id").agg(F.sum("l0").alias("s0"), F.sum("l1").alias("s1")))
+    scored = reviews.join(sums, "review_id", "left").na.fill(0.0, ["s0", "s1"])
+    scored = scored.withColumns({"a0": F.lit(priors[0]) + F.col("s0"), "a1": F.lit(priors[1]) + F.col("s1")}).drop("s0", "s1")
+    return scored.withColumn("prob_positive", 1 / (1 + F.exp(F.col("a0") - F.col("a1"))))
+
+
+def review_sentiment_bayes(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted sentiment of the labelled test reviews, learnt from those of the training split."""
+    labelled = labelled_reviews(Tables(spark, root).reviews)
+    model = train_sentiment(labelled.filter("split = 'train'"))
+    scored = sentiment_scores(labelled.filter("split = 'test'"), *model)
+    return scored.select("review_id", "label", F.when(F.col("a1") >= F.col("a0"), 1).otherwise(0).alias("predicted"), "prob_positive")
+
+
+def review_sentiment_by_goods(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mean predicted sentiment of each goods' reviews; null where none has text, or if the
+    training reviews lack a class."""
+    reviews = Tables(spark, root).reviews
+    terms, priors = train_sentiment(labelled_reviews(reviews).filter("split = 'train'"))
+    scored = sentiment_scores(reviews.select("review_id", "goods_id", "created_ts", "content"), terms, priors)
+    usable = F.col("content").isNotNull() & F.lit(all(map(math.isfinite, priors)))
+    week = F.to_date(F.date_trunc("week", "created_ts"))
+    return scored.groupBy("goods_id", week.alias("week")).agg(
+        F.count("*").alias("reviews"), F.count("content").alias("scored"),
+        F.avg(F.when(usable, F.col("prob_positive"))).alias("mean_positive"))
 
 
 FLASH_GOODS = (500000000, 500000004)

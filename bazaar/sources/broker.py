@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.functions.json import json_object
+
 # The event payload as sent by the app. Numbers that must be integers are read
 # as decimals first so that 12.5 is rejected instead of truncated.
 PAYLOAD_SCHEMA = T.StructType([
@@ -34,6 +36,9 @@ EVENT_COLS = ["event_id", "event_type", "event_ts", "member_id", "device_id", "g
               "query", "price", "qty", "ref", "app_ver"]
 
 
+ID_IS_NUMBER = r'"event_id"[ \t\r\n]*:[ \t\r\n]*-?[0-9]'
+
+
 def _integral(c: Column, to: str) -> Column:
     return F.when(c == F.floor(c), c.cast(to))
 
@@ -42,7 +47,8 @@ def with_payload(msgs: DataFrame) -> DataFrame:
     """Add the parsed payload columns and a ``decodable`` flag to raw messages."""
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     p = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = msgs.withColumn("_p", p)
+    whole = text.rlike(ID_IS_NUMBER) & json_object(text).isNotNull()
+    parsed = msgs.withColumns({"_p": p, "_whole": whole})
     event_ts = F.col("_p.ts").try_cast("timestamp")
     iso = F.col("_p.ts").rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$")
     out = parsed.select(
@@ -60,8 +66,8 @@ def with_payload(msgs: DataFrame) -> DataFrame:
         F.col("_p.app_ver").alias("app_ver"),
     ).drop("_p")
     ok = (F.col("event_id").isNotNull() & F.col("event_type").isNotNull()
-          & F.col("event_ts").isNotNull())
-    return out.withColumn("decodable", F.coalesce(ok, F.lit(False)))
+          & F.col("event_ts").isNotNull() & F.col("_whole"))
+    return out.withColumn("decodable", F.coalesce(ok, F.lit(False))).drop("_whole")
 
 
 def decoded_messages(msgs: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ SCHEMAS: dict[str, T.StructType] = {
                      ("price", MONEY), ("list_price", MONEY), ("shop_id", T.LongType()),
                      ("status", T.StringType()), ("attrs", T.StringType()),
                      ("on_shelf_ts", T.TimestampType())),
+    "goods_snapshots": _schema(("goods_id", T.LongType()), ("snapshot_ts", T.TimestampType()),
+                               ("price", MONEY), ("list_price", MONEY)),
     "trade_orders": _schema(("order_id", T.LongType()), ("member_id", T.LongType()),
                             ("order_ts", T.TimestampType()), ("pay_ts", T.TimestampType()),
                             ("status", T.StringType()), ("channel", T.StringType()),
@@ -64,7 +66,7 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("label", T.IntegerType())),
 }
 
-SOURCE_TABLES = ["categories", "members", "member_changelog", "goods", "trade_orders",
+SOURCE_TABLES = ["categories", "members", "member_changelog", "goods", "goods_snapshots", "trade_orders",
                  "trade_lines", "behavior_msgs", "access_lines", "reviews", "follows",
                  "crawled_pages"]
 
