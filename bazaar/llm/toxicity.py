@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.llm.words import ALPHANUMERIC, split_words
+from bazaar.llm.words import ALPHANUMERIC, slices, split_words
 from bazaar.session import ship_by_value, work_dir
 
 ship_by_value(__name__)
@@ -84,8 +84,8 @@ def occurrences(sample: DataFrame, features: dict[bytes, int] | None = None) ->
     """Number of the sample's texts with each feature."""
 
     def count(batches):
-        for batch in batches:
-            _, found, names = present(batch["text"], features)
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            _, found, names = present(part["text"], features)
             n = np.bincount(found, minlength=len(names))
             used = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([names[i] for i in used], pa.binary()), pa.array(n[used])], ["feature", "n"])
@@ -167,10 +167,10 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[bytes, float], float
     index = {f: i for i, f in enumerate(features)}
 
     def voted(batches):
-        for batch in batches:
-            doc, found, _ = present(batch["text"], index)
-            begin = np.searchsorted(doc, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.ListArray.from_arrays(pa.array(begin), pa.array(found))], ["toxic", "found"])
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            doc, found, _ = present(part["text"], index)
+            begin = np.searchsorted(doc, np.arange(part.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part["toxic"], pa.ListArray.from_arrays(pa.array(begin), pa.array(found))], ["toxic", "found"])
 
     rows = sample.select(F.col("toxic").cast("int"), "text").mapInArrow(voted, "toxic int, found array<long>").collect()
     votes = np.zeros((len(rows), min(MOST_VOTERS, len(features))))
@@ -190,9 +190,11 @@ def toxicity(text: Column, weights: dict[bytes, float], intercept: float) -> Col
     index, values = {f: i for i, f in enumerate(weights)}, np.array(list(weights.values()))
 
     def score(texts: pa.Array) -> pa.Array:
-        doc, found, _ = present(texts, index)
-        total = np.bincount(doc, weights=values[found] if len(found) else None, minlength=len(texts)) + intercept
-        return pa.array(1 / (1 + np.exp(-total)))
+        totals = [np.empty(0)]
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+            doc, found, _ = present(part["text"], index)
+            totals.append(np.bincount(doc, weights=values[found] if len(found) else None, minlength=part.num_rows) + intercept)
+        return pa.array(1 / (1 + np.exp(-np.concatenate(totals))))
 
     return F.arrow_udf(score, "double")(text)
 
