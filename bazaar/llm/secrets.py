@@ -2,13 +2,17 @@
 
 Long runs of key-like characters are compared under two first-order character Markov
 models, one of random strings and one of ordinary identifiers, by their log-likelihood
-ratio. Both are trained on the corpus itself: values caught by the patterns are labelled
-random, runs made like names ordinary. Everything is made of Spark SQL functions.
+ratio. Both learn from labelled samples, of every alphabet that keys are written in and of
+common names, and from the corpus: values caught by the patterns are labelled random, runs
+made like names ordinary. A run is judged by its parts between signs, so that a name or
+path before a key does not hide it. Everything is made of Spark SQL functions.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +27,10 @@ RUN = "[A-Za-z0-9+/_=-]{16,}"
 ORDINARY = "^(?:[_/+=-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|(?<![A-Za-z0-9])[0-9]{1,4}+))++$"
 LONGEST_ORDINARY = 200
 """Runs made like names: words and short numbers, joined by signs or capitals."""
+PART = "[A-Za-z0-9]+=*"
+"""Parts of a run, between its signs. Padding belongs to the part before it."""
+LEAST_RANDOM, SHORT_PART = 16, 3
+"""Characters that random parts must span together, and up to which a part says nothing against its neighbours."""
 LEAST_ASSIGNED = 12
 LEAST_RATIO = math.log(1000)
 """Log-likelihood ratio from which a run counts as random: it outweighs odds of 1 to 1,000."""
@@ -30,6 +38,46 @@ CODES = 128
 BACKOFF = 16
 """Observations that the overall frequency of a character counts for."""
 
+ALPHABETS = [ascii_uppercase + ascii_lowercase + digits + signs for signs in ("", "+/", "-_")] + [
+    ascii_uppercase + digits, ascii_lowercase + digits]
+"""What keys are written in; each is a sample of random strings."""
+SAMPLE = 20_000
+"""Transitions that a sample counts for at most, so that no large one drowns the others."""
+NAMES = """
+access account action active address admin alert amount android annotation answer apache api app application archive
+array article assets async attribute audio author available average back balance bank base batch before begin binary
+blog body book boolean boot border bottom branch browser bucket buffer build button cache calendar callback camera
+cancel category center change channel character chart check child class clean client close cloud code collection color
+column command comment commit common company compare component compress config connection console constant contact
+container content context control convert cookie copy core count country create credential cross currency current
+custom customer dashboard data database date day debug default delete delivery description design destination detail
+developer device dialog digest directory disable display document domain download driver duplicate duration dynamic
+edit element email enable encoding end engine entry environment error event example exception execute exist export
+extension external factory failure feature field file filter final find first flag folder font footer force form
+format forward framework frequency from function gallery gateway general generate get github global google graph group
+guide handler has hash header health height help hidden history home hook host hour html http icon identifier image
+implementation import include incoming index info initial input insert install instance integer interface internal
+invalid invoice item java javascript job join json kernel key label language last layout length level library license
+limit line link list listener load local location lock log login long machine mail main manager map market master
+match max media member memory menu message method metric migration min minute mobile mode model module monitor month
+mount name native network new next node not notification null number object offset online open operation option order
+organization output overview package page panel parameter parent parse part password path pattern payment permission
+person phone picture pixel platform player plugin point policy popup port position post prefix preview previous price
+print priority private process product profile program project property protocol provider proxy public purchase python
+quality quantity query question queue quick random range rate read record redirect reference refresh region register
+release remote remove render repeat replace report repository request require reset resolve resource response rest
+result return review right role root route row rule sample save schedule schema scope screen script search second
+section security select sender sequence series server service session set setting setup shadow share shipping short
+should show sidebar sign simple site size small social sort source space special speed split sql stack standard start
+state static statistics status step stop storage store stream string structure style submit subject success summary
+support switch symbol sync system table target task team template temporary term test text theme thread threshold
+thumbnail ticket time title token tool toolbar top total track traffic transaction transfer transform translation tree
+trigger type under unique unit update upload uri url usage user util valid value variable vector verify version
+vertical video view virtual visible wallet warning web website week weight widget width window with word worker
+workflow wrapper write xml year zone
+""".split()
+"""Words that identifiers and paths are made of."""
+
 SPAN = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -81,6 +129,21 @@ def transitions(value: Column) -> Column:
                       lambda a, b: a * CODES + b)
 
 
+def random_samples() -> list[Counter]:
+    """Transitions of evenly random strings, for each alphabet."""
+    return [Counter({ord(a) * CODES + ord(b): SAMPLE / len(chars) ** 2 for a in chars for b in chars}) for chars in ALPHABETS]
+
+
+def ordinary_sample() -> Counter:
+    """Transitions of names in the usual spellings: joined words, capitals and numbers."""
+    found = Counter()
+    for i, word in enumerate(NAMES):
+        other, number = NAMES[(211 * i + 97) % len(NAMES)], f"{7919 * i % 100_000:05}"
+        for name in (word + other, word + other.title(), word.title() + number, word.upper(), number + other):
+            found.update(ord(a) * CODES + ord(b) for a, b in zip(name, name[1:]))
+    return found
+
+
 def train(scanned: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of every transition between ASCII characters.
 
@@ -95,14 +158,23 @@ def train(scanned: DataFrame) -> list[float]:
     counted = (labelled.select("random", F.explode("values").alias("value"))
                .select("random", F.explode(transitions(F.col("value"))).alias("step"))
                .where(F.col("step").between(0, CODES * CODES - 1)).groupBy("random", "step").count().collect())
-    counts = {label: [0] * CODES ** 2 for label in (True, False)}
-    for row in counted:
-        counts[row["random"]][row["step"]] = row["count"]
-    likely = {label: transition_logs(c) for label, c in counts.items()}
-    return [random - ordinary for random, ordinary in zip(likely[True], likely[False])]
+    own = {label: Counter({row["step"]: row["count"] for row in counted if row["random"] == label}) for label in (True, False)}
+    random = transition_logs(together([*random_samples(), own[True]]))
+    ordinary = transition_logs(together([ordinary_sample(), own[False]]))
+    return [a - b for a, b in zip(random, ordinary)]
+
+
+def together(samples: list[Counter]) -> list[float]:
+    """Counts of all samples, each scaled down to SAMPLE transitions if it has more."""
+    counts = [0.0] * CODES ** 2
+    for sample in samples:
+        share = min(1.0, SAMPLE / max(1, sum(sample.values())))
+        for step, n in sample.items():
+            counts[step] += share * n
+    return counts
 
 
-def transition_logs(counts: list[int]) -> list[float]:
+def transition_logs(counts: list[float]) -> list[float]:
     """Log probability of each next character; rarely seen ones lean on how frequent it is overall."""
     total = sum(counts) + CODES / 2
     overall = [(sum(counts[b::CODES]) + 0.5) / total for b in range(CODES)]
@@ -113,15 +185,45 @@ def transition_logs(counts: list[int]) -> list[float]:
     return logs
 
 
-def reads_random(value: Column, ratios: list[float]) -> Column:
-    """Whether a string is likelier a random one than an identifier, by LEAST_RATIO."""
+def random_parts(run: Column, ratios: list[float]) -> Column:
+    """Spans of a run that are likelier random strings than identifiers, by LEAST_RATIO.
+
+    Ratios add up over neighbouring parts, from where they would fall below zero anew; a span
+    ends where its sum was highest, once that has dropped by LEAST_RATIO. If no part is
+    random by itself, but the run as a whole is, it is the span.
+    """
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
-    return F.aggregate(transitions(value), F.lit(0.0), lambda total, step: total + F.get(table, step)) >= LEAST_RATIO
+
+    def rated(part: Column) -> Column:
+        ratio = F.aggregate(transitions(part["value"]), F.lit(0.0), lambda total, step: total + F.get(table, step))
+        return F.struct((run["start"] + part["start"]).alias("start"), (run["start"] + part["end"]).alias("end"), ratio.alias("ratio"),
+                        F.when(part["end"] - part["start"] <= SHORT_PART, F.greatest(ratio, F.lit(0.0))).otherwise(ratio).alias("weight"))
+
+    def closed(x: Column) -> Column:
+        found = (x["best"] >= LEAST_RATIO) & (x["end"] - x["start"] >= LEAST_RANDOM)
+        return F.when(found, F.array_append(x["spans"], F.struct(x["start"].alias("start"), x["end"].alias("end")))).otherwise(x["spans"])
+
+    def add(x: Column, part: Column) -> Column:
+        anew = x["sum"] < F.greatest(F.lit(0.0), x["best"] - LEAST_RATIO)
+        total = F.when(anew, F.lit(0.0)).otherwise(x["sum"]) + part["weight"]
+        best = F.when(anew, F.lit(0.0)).otherwise(x["best"])
+        return F.struct(
+            F.when(anew, closed(x)).otherwise(x["spans"]).alias("spans"), F.when(anew, part["start"]).otherwise(x["start"]).alias("start"),
+            F.when(total >= best, part["end"]).otherwise(F.when(anew, part["start"]).otherwise(x["end"])).alias("end"),
+            total.alias("sum"), F.greatest(total, best).alias("best"), (x["whole"] + part["ratio"]).alias("whole"))
+
+    def finish(x: Column) -> Column:
+        whole = F.array(F.struct(run["start"].alias("start"), run["end"].alias("end")))
+        return F.when((F.size(closed(x)) == 0) & (x["whole"] >= LEAST_RATIO), whole).otherwise(closed(x))
+
+    nothing = F.struct(F.array().cast("array<struct<start: int, end: int>>").alias("spans"), F.lit(0).alias("start"), F.lit(0).alias("end"),
+                       F.lit(-1.0).alias("sum"), F.lit(0.0).alias("best"), F.lit(0.0).alias("whole"))
+    return F.aggregate(F.transform(matches(run["value"], PART), rated), nothing, add, finish)
 
 
 def all_spans(ratios: list[float] | None = None) -> Column:
     """Spans of a scanned row as (start, order, end, kind), by start and kind: the known secrets and,
-    given trained ratios, the runs that read as random."""
+    given trained ratios, the parts of runs that read as random."""
 
     def labelled(found: Column, kind: str, order: int) -> Column:
         return F.transform(found, lambda s: F.struct(
@@ -130,7 +232,7 @@ def all_spans(ratios: list[float] | None = None) -> Column:
     known = [labelled(F.col(kind), kind, order) for order, kind in enumerate(PATTERNS)]
     if ratios is None:
         return F.array_sort(F.concat(*known))
-    unknown = F.filter("runs", lambda r: reads_random(r["value"], ratios))
+    unknown = F.flatten(F.transform("runs", lambda r: random_parts(r, ratios)))
     return F.array_sort(F.concat(*known, labelled(unknown, "random", len(known))))
 
 

@@ -100,6 +100,23 @@ def test_secrets_and_redaction(spark):
     assert clean[80] == "see <secret> now" and clean[81] == "<secret> <secret>" and clean[82] is None
 
 
+def test_unknown_keys_of_every_alphabet(spark):
+    """The keys are made up for this test."""
+    pick = random.Random(6)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    before = ["", "ghp_", "client_credential=", "aws_secret_access_id=", "/services/hooks/incoming/"]
+    keys = [(start, "".join(pick.choice(chars) for _ in range(36)))
+            for chars in (upper + lower + digits, upper + lower + digits + "+/", upper + digits, lower + digits) for start in before for _ in range(5)]
+    plain = ["/static/images/thumbnails/overview", "getElementsByClassName", "MAX_CONNECTION_RETRIES=100", "2024-01-15_customer_report"]
+    texts = [f"see {start}{key} now" for start, key in keys] + [f"see {name} now" for name in plain]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in corpus_pipeline.redact_secrets(spark, docs, "").collect()}
+    for i, (start, key) in enumerate(keys):
+        assert "<secret>" in clean[i] and not any(key[p:p + 6] in clean[i] for p in range(31)), texts[i]
+        assert len(start) < 5 or clean[i].startswith(f"see {start[:8]}"), texts[i]
+    assert [clean[len(keys) + i] for i in range(len(plain))] == texts[len(keys):]
+
+
 def test_repeated_strings(docs, rows):
     texts = [(i, (t or "").encode()) for i, t in rows]
     times = collections.Counter(t[p:p + 400] for _, t in texts for p in range(len(t) - 399))
