@@ -22,7 +22,8 @@ from bazaar.session import work_dir
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {"assign": ASSIGNED, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"}
 """Kinds of known secrets, in the order in which those with one start are listed."""
-RUN = "[A-Za-z0-9+/_=-]{16,}"
+LEAST_RUN = 16
+RUN = f"[A-Za-z0-9+/_=-]{{{LEAST_RUN},}}"
 """What the Markov models judge."""
 ORDINARY = "^(?:[_/+=-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|(?<![A-Za-z0-9])[0-9]{1,4}+))++$"
 LONGEST_ORDINARY = 200
@@ -110,12 +111,28 @@ def assigned(match: Column) -> Column:
 
 
 def scan(docs: DataFrame, *keep: str, text: str = "text") -> DataFrame:
-    """The kept columns, the known secrets of each kind and, as `runs`, key-like runs outside them."""
+    """The kept columns, the known secrets of each kind and, as `runs`, what key-like runs hold outside them."""
     body = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(*keep, *(c.alias(kind) for kind, c in known_secrets(body).items()), matches(body, RUN).alias("runs"))
     known = F.concat(*(F.col(kind) for kind in PATTERNS))
-    return found.withColumn("runs", F.when(F.size(known) == 0, F.col("runs")).otherwise(F.filter(
-        "runs", lambda r: ~F.exists(known, lambda s: (r["start"] < s["end"]) & (r["end"] > s["start"])))))
+    return found.withColumn("runs", F.when(F.size(known) == 0, F.col("runs")).otherwise(
+        F.flatten(F.transform("runs", lambda r: outside(r, known)))))
+
+
+def outside(run: Column, known: Column) -> Column:
+    """The pieces of a run that no known span covers, if long enough for a run of their own."""
+
+    def piece(begin: Column, end: Column) -> Column:
+        return F.struct(begin.alias("start"), end.alias("end"), F.substr(run["value"], begin - run["start"] + 1, end - begin).alias("value"))
+
+    def upto(x: Column, end: Column) -> Column:
+        return F.when(end - x["end"] >= LEAST_RUN, F.array_append(x["pieces"], piece(x["end"], end))).otherwise(x["pieces"])
+
+    within = F.array_sort(F.filter(known, lambda s: (run["start"] < s["end"]) & (run["end"] > s["start"])))
+    start = F.struct(run["start"].alias("end"), F.array().cast(SPAN).alias("pieces"))
+    return F.when(F.size(within) == 0, F.array(run)).otherwise(F.aggregate(
+        within, start, lambda x, s: F.struct(F.greatest(x["end"], s["end"]).alias("end"), upto(x, s["start"]).alias("pieces")),
+        lambda x: upto(x, run["end"])))
 
 
 def characters(value: Column) -> Column:

@@ -117,6 +117,15 @@ def test_unknown_keys_of_every_alphabet(spark):
     assert [clean[len(keys) + i] for i in range(len(plain))] == texts[len(keys):]
 
 
+def test_keys_beside_known_secrets(spark):
+    """The credentials are made up for this test."""
+    known, key = "AKIA" + "Q7" * 8, "wJbHkUtnFq3Zp9XvT5mRcE2sLd8YgN4aKoVi6QyB"
+    texts = [f"é {known}/{key} now", f"é {key}/{known}/{key}", f"{known}/short", f"{known}/ordinary/folder/names"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secrets.secret_spans(docs).collect()}
+    assert found == {0: "access:2:22,random:23:63", 1: "random:2:42,access:43:63,random:64:104", 2: "access:0:20", 3: "access:0:20"}
+
+
 def test_repeated_strings(docs, rows):
     texts = [(i, (t or "").encode()) for i, t in rows]
     times = collections.Counter(t[p:p + 400] for _, t in texts for p in range(len(t) - 399))
