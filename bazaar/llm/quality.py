@@ -1,10 +1,10 @@
 """Quality rules: fixed limits, then robust multivariate outliers per language and source.
 
 The statistics of a text are transformed and compared with those of its own language and
-source. Centre and covariance come from a minimum-covariance-determinant estimate:
-starting at the medians, the three quarters of the documents nearest to the centre
-re-estimate both, until the subset has settled; junk among the rest cannot shift it. Texts
-beyond a quantile of the squared Mahalanobis distance are rejected. Everything is made of
+source; where these are few, with those of its language or of the whole table. Centre and
+covariance come from a minimum-covariance-determinant estimate: starting at the medians, the
+three quarters of the documents nearest to the centre re-estimate both, until the subset has
+settled; junk among the rest cannot shift it. Texts beyond a quantile of the squared Mahalanobis distance are rejected. Everything is made of
 Spark SQL functions; a group is only ever aggregated, never gathered.
 """
 
@@ -35,7 +35,7 @@ FURTHEST = 25.74
 """Squared distance beyond which 1 in 10,000 of five normal variables falls."""
 STEPS = 4
 LEAST_GROUP = 50
-"""Documents a group needs for an estimate; in smaller ones only the fixed limits reject."""
+"""Documents a group needs for an estimate of its own; smaller ones are judged by that of a wider group."""
 
 
 def statistics(docs: DataFrame, *keep: str) -> DataFrame:
@@ -72,7 +72,7 @@ def base_failed() -> Column:
 
 def measured(stats: DataFrame, shape: DataFrame) -> DataFrame:
     """Squared Mahalanobis distance of each row under its group's centre and Cholesky factor."""
-    joined = stats.join(shape, ["lang", "source"])
+    joined = stats.join(shape, "peers")
     for i, name in enumerate(FEATURES):
         known = sum((F.col(f"l{i}{j}") * F.col(f"y{j}") for j in range(i)), F.lit(0.0))
         joined = joined.withColumn(f"y{i}", (F.col(name) - F.col(f"m{i}") - known) / F.col(f"l{i}{i}"))
@@ -86,29 +86,29 @@ def factored(moments: DataFrame) -> DataFrame:
         for j in range(i + 1):
             rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
             moments = moments.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(1e-6))) if i == j else rest / F.col(f"l{j}{j}"))
-    return moments.select("lang", "source", *(f"m{i}" for i in range(p)), *(f"l{i}{j}" for i in range(p) for j in range(i + 1)))
+    return moments.select("peers", *(f"m{i}" for i in range(p)), *(f"l{i}{j}" for i in range(p) for j in range(i + 1)))
 
 
 def group_shapes(stats: DataFrame, folder: str) -> DataFrame:
-    """Robust centre and covariance factor of each language and source, stored below folder."""
+    """Robust centre and covariance factor of each group of peers, stored below folder."""
     spark, floors = stats.sparkSession, [floor for _, floor in FEATURES.values()]
-    group = stats.groupBy("lang", "source")
+    group = stats.groupBy("peers")
 
     def stored(moments: DataFrame, step: int) -> DataFrame:
         factored(moments).write.parquet(f"{folder}/{step}")
         return spark.read.parquet(f"{folder}/{step}")
 
-    spread = group.agg(F.count("*").alias("n"), *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, name in enumerate(FEATURES)))
-    start = spread.where(F.col("n") >= LEAST_GROUP).select(
-        "lang", "source", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in range(len(floors))),
+    spread = group.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, name in enumerate(FEATURES)))
+    start = spread.select(
+        "peers", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in range(len(floors))),
         *((F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + floors[i] ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}")
           for i in range(len(floors)) for j in range(i + 1)))
     shape = stored(start, 0)
     for step in range(1, STEPS + 1):
         distances = measured(stats, shape)
-        limit = distances.groupBy("lang", "source").agg(F.percentile_approx("distance", NEAREST).alias("limit"))
-        nearest = distances.join(limit, ["lang", "source"]).where(F.col("distance") <= F.col("limit"))
-        moments = nearest.groupBy("lang", "source").agg(
+        limit = distances.groupBy("peers").agg(F.percentile_approx("distance", NEAREST).alias("limit"))
+        nearest = distances.join(limit, "peers").where(F.col("distance") <= F.col("limit"))
+        moments = nearest.groupBy("peers").agg(
             *(F.avg(name).alias(f"m{i}") for i, name in enumerate(FEATURES)),
             *((CONSISTENT * F.covar_pop(a, b) + (floors[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}")
               for i, a in enumerate(FEATURES) for j, b in enumerate(FEATURES) if j <= i))
@@ -116,6 +116,31 @@ def group_shapes(stats: DataFrame, folder: str) -> DataFrame:
     return shape
 
 
+def peer_levels(passed: DataFrame) -> DataFrame:
+    """By whom each language and source is judged: (lang, source, level), where level 0 is the group
+    itself, 1 its language and 2 all documents; the first that has LEAST_GROUP documents, or else the last."""
+    groups = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    languages = groups.groupBy("lang").agg(F.sum("n").alias("n_lang"))
+    level = F.when(F.col("n") >= LEAST_GROUP, 0).when(F.col("n_lang") >= LEAST_GROUP, 1).otherwise(2)
+    return groups.join(languages, "lang").select("lang", "source", level.alias("level"))
+
+
+def compared(passed: DataFrame, folder: str) -> DataFrame:
+    """The rows with their distance from their peers."""
+    spark = passed.sparkSession
+    peer_levels(passed).write.parquet(f"{folder}/levels")
+    levels = spark.read.parquet(f"{folder}/levels")
+    found = passed.withColumn("distance", F.lit(0.0)).limit(0)
+    for level in sorted(row.level for row in levels.select("level").distinct().collect()):
+        here = levels.where(F.col("level") == level).drop("level")
+        peers = F.struct(*(F.col(c) if i + level < 2 else F.lit("").alias(c) for i, c in enumerate(("lang", "source")))).alias("peers")
+        own = passed.join(here, ["lang", "source"])
+        known = (own, passed.join(here.select("lang").distinct(), "lang", "left_semi"), passed)[level]
+        shape = group_shapes(known.select("*", peers), f"{folder}/{level}")
+        found = found.unionByName(measured(own.select("*", peers), shape).select(*found.columns))
+    return found
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """Per document row: its statistics, whether a fixed limit fails it, and whether it is kept.
 
@@ -127,12 +152,8 @@ def judged(docs: DataFrame) -> DataFrame:
     counted.write.parquet(f"{folder}/statistics")
     stats = spark.read.parquet(f"{folder}/statistics")
     passed = stats.where(~F.col("base_failed")).select("*", *(F.expr(value).alias(name) for name, (value, _) in FEATURES.items()))
-    shape = group_shapes(passed, f"{folder}/shapes")
-    verdict = measured(passed, shape).select("*", (F.col("distance") <= FURTHEST).alias("kept"))
-    known = shape.select("lang", "source")
-    return (verdict.select(*stats.columns, "kept")
-            .unionByName(passed.join(known, ["lang", "source"], "left_anti").select(*stats.columns, F.lit(True).alias("kept")))
-            .unionByName(stats.where("base_failed").withColumn("kept", F.lit(False))))
+    verdict = compared(passed, f"{folder}/shapes").select(*stats.columns, (F.col("distance") <= FURTHEST).alias("kept"))
+    return verdict.unionByName(stats.where("base_failed").withColumn("kept", F.lit(False)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -211,3 +211,11 @@ def test_quality_statistics(docs, rows):
     assert found[21].base_failed and not found[21].kept and found[0].kept
     passage = rows[16][1].split()
     assert found[16].n_repeat_words == len(passage) and found[16].base_failed
+
+
+def test_quality_of_small_groups(spark):
+    """Few documents per source, and few of one language; the junk is made up for this test."""
+    junk = " ".join(f"w{i}#$%&|<>" for i in range(120))
+    texts = [(i, junk if i in (7, 63) else prose(i, 120), "en" if i < 60 else "de", f"s{i % 6}") for i in range(66)]
+    found = quality.judged(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.where("not kept and not base_failed").collect()} == {7, 63} and found.count() == 66
