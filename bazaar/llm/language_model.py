@@ -1,7 +1,7 @@
 """A hidden Markov language model of the corpus, and exact likelihoods under it.
 
-Words are counted over all training documents. The most frequent ones are symbols of their
-own; all others share one symbol and are told apart by their counts, so every word has a
+Words are counted over all training documents. Those seen often enough to learn from are
+symbols of their own, however many there are; rarer ones share one symbol and are told apart by their counts, so every word has a
 probability. Baum-Welch trains the latent states: each partition runs forward and backward
 over its documents, and only its expected counts are added up. A document's likelihood is
 that of its whole word sequence, by the scaled forward recursion.
@@ -25,9 +25,10 @@ ship_by_value(__name__)
 END = b""
 """Stands for the end of a document; no word is empty."""
 STATES = 8
-SYMBOLS = 50_000
+LEAST_COUNT = 8
+"""Occurrences from which a word has emissions of its own."""
 COUNTED = 100_000
-"""Most frequent words whose counts every task holds; counts of rarer ones are joined."""
+"""Most frequent words whose counts every task holds, besides those of LEAST_COUNT; counts of rarer ones are joined."""
 SMOOTHING = 0.1
 PIECE = 64
 """Words of a training sequence; longer documents are cut for training, never for scoring."""
@@ -51,9 +52,9 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def most_frequent(counted: DataFrame) -> list:
-    """At most COUNTED of the words, the most frequent first. The least count is read off a small
-    histogram, so no task sorts the vocabulary."""
+def most_frequent(counted: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """All words of LEAST_COUNT and at most COUNTED if there are fewer, the most frequent first, and their
+    counts. The least count is read off a small histogram, so no task sorts the vocabulary."""
     level = F.floor(16 * F.log2("count")).cast("int")
     least, found = 10_000, 0
     for row in counted.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect():
@@ -61,7 +62,9 @@ def most_frequent(counted: DataFrame) -> list:
         if found > COUNTED:
             break
         least = row.level
-    return sorted(counted.where(level >= least).collect(), key=lambda row: (-row["count"], row.word))
+    top = counted.where((level >= least) | (F.col("count") >= LEAST_COUNT)).select("word", "count").toArrow()
+    top = top.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
+    return pa.array(top["word"].to_pylist(), pa.binary()), top["count"].to_numpy()
 
 
 @dataclass
@@ -133,11 +136,11 @@ def pieces(length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (begin[doc] + nth * PIECE)[order], size[order], (nth == 0)[order]
 
 
-def encode(docs: DataFrame, words: pa.Array, counts: np.ndarray, target: str) -> DataFrame:
-    """Store each document as symbols, with the counts its score needs.
+def encode(docs: DataFrame, words: pa.Array, counts: np.ndarray, other: int, target: str) -> DataFrame:
+    """Store each document as symbols, with the counts its score needs. Words from number `other` on share that symbol.
 
     known_log sums log10(count + 0.1) over words with a count at hand, other_log the same over
-    those of them that share the last symbol; `rare` lists the words whose counts must be joined.
+    those of them that share a symbol; `rare` lists the words whose counts must be joined.
     """
     shared = docs.sparkSession.sparkContext.broadcast((words, counts))
 
@@ -145,7 +148,6 @@ def encode(docs: DataFrame, words: pa.Array, counts: np.ndarray, target: str) ->
         words, counts = shared.value
         logs = np.append(np.log10(counts + SMOOTHING), 0.0)
         end = pc.index(words, pa.scalar(END, words.type)).as_py()
-        other = min(SYMBOLS, len(words))
         for batch in batches:
             for part in slices(batch, "text"):
                 found = split_words(part["text"])
@@ -154,7 +156,7 @@ def encode(docs: DataFrame, words: pa.Array, counts: np.ndarray, target: str) ->
                 at = np.insert(at, found.first[1:], end)
                 first = found.first + np.arange(len(found.first))
                 doc = np.repeat(np.arange(part.num_rows), np.diff(first))
-                symbols = np.minimum(at, other).astype("<u2")
+                symbols = np.minimum(at, other).astype("<u4")
                 rare = at == len(words)
                 spelled = found.values.filter(pa.array(np.delete(rare, first[1:] - 1))).cast(pa.binary())
                 sums = lambda chosen: pa.array(np.bincount(doc, logs[at] * chosen, part.num_rows))
@@ -174,8 +176,8 @@ def encode(docs: DataFrame, words: pa.Array, counts: np.ndarray, target: str) ->
 
 def sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of all documents end to end, and the documents' lengths."""
-    found = [np.frombuffer(x.as_py(), "<u2") for x in column]
-    return np.concatenate(found) if found else np.empty(0, "<u2"), np.array([len(x) for x in found], np.int64)
+    found = [np.frombuffer(x.as_py(), "<u4") for x in column]
+    return np.concatenate(found) if found else np.empty(0, "<u4"), np.array([len(x) for x in found], np.int64)
 
 
 def train(encoded: DataFrame, prior: np.ndarray) -> Model:
@@ -186,7 +188,7 @@ def train(encoded: DataFrame, prior: np.ndarray) -> Model:
     sample, total = [], 0
     for row in learnt.sample(share, seed=3).select("symbols").toLocalIterator():
         sample.append(row.symbols)
-        total += len(row.symbols) // 2
+        total += len(row.symbols) // 4
         if total > 2 * START_WORDS:
             break
     model = Model.guess(prior)
@@ -211,8 +213,10 @@ def expected_counts(documents: DataFrame, model: Model):
         for batch in batches:
             for begin in range(0, batch.num_rows, 1000):
                 symbols, length = sequences(batch["symbols"].slice(begin, 1000))
-                start, steps, emission = model.expected(symbols, *pieces(length))
-                total += np.concatenate([emission, steps, start[None]])
+                seen, symbols = np.unique(symbols, return_inverse=True)
+                start, steps, emission = Model(model.start, model.steps, model.emission[seen]).expected(symbols, *pieces(length))
+                total[seen] += emission
+                total[size:] += np.concatenate([steps, start[None]])
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, s]) for s in range(STATES))],
                                          ["entry", *(f"s{s}" for s in range(STATES))])
@@ -249,14 +253,14 @@ def scored(docs: DataFrame) -> DataFrame:
     count_words(docs.where(~held_out(F.col("doc_id")))).write.parquet(f"{folder}/counts")
     counted = spark.read.parquet(f"{folder}/counts")
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = most_frequent(counted.where(F.col("word") != F.lit(END)))
+    top, times = most_frequent(counted.where(F.col("word") != F.lit(END)))
     ends = counted.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    words = pa.array([END, *(bytes(row.word) for row in top)], pa.binary())
-    counts = np.array([float(ends), *(row["count"] for row in top)])
-    encoded = encode(docs, words, counts, f"{folder}/encoded")
+    words, counts = pa.concat_arrays([pa.array([END], pa.binary()), top]), np.append(float(ends), times)
+    own = 1 + int((times >= LEAST_COUNT).sum())
+    encoded = encode(docs, words, counts, own, f"{folder}/encoded")
 
     smoothed = total + SMOOTHING * (distinct + 1)
-    prior = counts[:SYMBOLS] + SMOOTHING
+    prior = counts[:own] + SMOOTHING
     others = max(smoothed - prior.sum(), SMOOTHING)
     model = train(encoded, np.append(prior, others) / smoothed)
 

@@ -199,7 +199,7 @@ def test_language_model(docs, rows):
     found = language_model.scored(docs).collect()
     assert len(found) == len(rows) and all(r.score < 0 and r.n_known <= r.n_tokens for r in found)
     model = language_model.Model.guess(np.array([0.5, 0.3, 0.2]))
-    symbols = np.array([0, 2, 1, 1], "<u2")
+    symbols = np.array([0, 2, 1, 1], "<u4")
     state = model.start
     for t, s in enumerate(symbols):
         state = (state if t == 0 else state @ model.steps) * model.emission[s]
@@ -219,3 +219,13 @@ def test_quality_of_small_groups(spark):
     texts = [(i, junk if i in (7, 63) else prose(i, 120), "en" if i < 60 else "de", f"s{i % 6}") for i in range(66)]
     found = quality.judged(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string"))
     assert {r.doc_id for r in found.where("not kept and not base_failed").collect()} == {7, 63} and found.count() == 66
+
+
+def test_every_repeated_word_has_emissions(spark, monkeypatch):
+    """70,000 invented words, all seen often enough to learn from."""
+    words = [f"w{i}" for i in range(70_000)]
+    docs = spark.createDataFrame([(i, " ".join(words[i % 50::50])) for i in range(500)], "doc_id long, text string")
+    sizes, train = [], language_model.train
+    monkeypatch.setattr(language_model, "train", lambda encoded, prior: sizes.append(len(prior)) or train(encoded, prior))
+    found = language_model.scored(docs.unionByName(docs)).collect()
+    assert sizes == [len(words) + 2] and len(found) == 1000 and all(r.score < 0 for r in found)
