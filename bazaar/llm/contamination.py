@@ -133,16 +133,21 @@ def build_index(docs: DataFrame, target: str, text: str = "text", key: str = "do
     return docs.sparkSession.read.parquet(target)
 
 
+def shared_items(index: DataFrame, items: list[tuple[int | None, str | None]]):
+    """Ids of the items, their words as numbers and the words so numbered, sent to all executors."""
+    words = split_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
+    codes, vocabulary = words.encoded()
+    return index.sparkSession.sparkContext.broadcast(
+        ([item for item, _ in items], [codes[a:b] for a, b in zip(words.first, words.first[1:])], vocabulary))
+
+
 def search_phrases(index: DataFrame, items: list[tuple[int | None, str | None]], window: int = WINDOW) -> DataFrame:
     """Occurrences of the items' windows: (segment, doc, items, spans), one row per document hit.
 
     doc is the document's place in the segment and a span (begin, end) counts words of the
     document. An item of fewer words than a window is searched whole, one without words never.
     """
-    words = split_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
-    codes, vocabulary = words.encoded()
-    shared = index.sparkSession.sparkContext.broadcast(
-        ([item for item, _ in items], [codes[a:b] for a, b in zip(words.first, words.first[1:])], vocabulary))
+    shared = shared_items(index, items)
 
     def search(batches):
         ids, phrases, terms = shared.value
@@ -171,6 +176,32 @@ def search_phrases(index: DataFrame, items: list[tuple[int | None, str | None]],
     return index.mapInArrow(search, "segment string, doc int, items array<long>, spans array<struct<begin: long, end: long>>")
 
 
+def search_near(index: DataFrame, items: list[tuple[int | None, str | None]], within: int = WINDOW) -> DataFrame:
+    """Where all words of an item stand close together, in any order: (segment, doc, item, begins).
+
+    begins lists the words of the document from which the next `within` words hold the whole
+    item, itself being one of its words. An item without words is never found.
+    """
+    shared = shared_items(index, items)
+
+    def search(batches):
+        ids, phrases, terms = shared.value
+        for batch in batches:
+            for row in range(batch.num_rows):
+                segment, found = Segment.stored(batch, row), []
+                codes = segment.lookup(terms)
+                for item, phrase in zip(ids, phrases):
+                    at = segment.near(codes[phrase], within)
+                    docs = np.searchsorted(segment.doc_begins, at, side="right") - 1
+                    hit, first = np.unique(docs, return_index=True)
+                    found += [{"segment": batch["segment"][row].as_py(), "doc": doc, "item": item, "begins": begins - segment.doc_begins[doc]}
+                              for doc, begins in zip(hit.tolist(), np.split(at, first[1:]))]
+                yield pa.RecordBatch.from_pylist(found, schema=layout)
+
+    layout = pa.schema([("segment", pa.string()), ("doc", pa.int32()), ("item", pa.int64()), ("begins", pa.list_(pa.int64()))])
+    return index.mapInArrow(search, "segment string, doc int, item long, begins array<long>")
+
+
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The same words as maximal spans."""
     kept: list[tuple[int, int]] = []
@@ -246,6 +277,15 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
 
 
+def benchmark_proximity(docs: DataFrame, benchmark: DataFrame, within: int = WINDOW) -> DataFrame:
+    """Documents that hold all words of a benchmark item close together: (doc_id, item_id, begins), as in search_near."""
+    index = build_index(docs, f"{work_dir(docs.sparkSession, 'contamination')}/index")
+    found = search_near(index, [], within)
+    for block in blocks(benchmark):
+        found = found.unionByName(search_near(index, block, within))
+    return found.join(indexed_documents(index), ["segment", "doc"]).select("doc_id", F.col("item").alias("item_id"), "begins")
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How far each document repeats passages of the benchmark."""
     return benchmark_overlap(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))

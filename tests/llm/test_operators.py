@@ -67,6 +67,21 @@ def test_phrases_and_proximity(spark, docs, rows):
     assert near("a", "c", within=3) == [0, 2] and near("b", "c", within=2) == [1] and near("a", "x", within=9) == []
 
 
+def test_proximity_over_the_stored_index(spark, docs, rows):
+    items = [(1, "Brook alder"), (2, "cedar delta cedar"), (3, "alder nowhere"), (4, None), (None, "iris")]
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    expected = []
+    for doc_id, text in rows:
+        words = word.findall(lowered(text))
+        for item, near in items:
+            wanted = collections.Counter(word.findall(lowered(near)))
+            begins = [p for p, w in enumerate(words) if w in wanted and wanted <= collections.Counter(words[p:p + 9])]
+            expected += [(doc_id, item, begins)] if begins else []
+    assert {item for _, item, _ in expected} == {1, 2, None}
+    found = contamination.benchmark_proximity(docs, spark.createDataFrame(items, "item_id long, text string"), within=9)
+    assert collected(found) == sorted(expected, key=repr)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
