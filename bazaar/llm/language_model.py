@@ -86,7 +86,8 @@ class Model:
     def fitted(cls, start: np.ndarray, steps: np.ndarray, emission: np.ndarray, prior: np.ndarray) -> Model:
         """From expected counts. The overall word distribution counts as one more word of each state."""
         start, steps, emission = start + 0.1, steps + 0.1, emission + prior[:, None]
-        return cls(start / start.sum(), steps / steps.sum(axis=1, keepdims=True), emission / emission.sum(axis=0))
+        emission /= emission.sum(axis=0)
+        return cls(start / start.sum(), steps / steps.sum(axis=1, keepdims=True), emission)
 
     def forward(self, symbols: np.ndarray, begin: np.ndarray, length: np.ndarray, keep: bool = False):
         """Log-likelihood of each sequence. Sequences must come longest first: those still running
@@ -171,6 +172,7 @@ def encode(docs: DataFrame, words: pa.Array, counts: np.ndarray, other: int, tar
      .mapInArrow(encoded, "doc_id long, held_out boolean, n_tokens long, n_known long, known_log double, other_log double, "
                           "n_other long, symbols binary, rare array<binary>")
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(target))
+    shared.destroy()
     return docs.sparkSession.read.parquet(target)
 
 
@@ -197,6 +199,7 @@ def train(encoded: DataFrame, prior: np.ndarray) -> Model:
     symbols, length = sequences(pa.array([bytes(s) for s in sample], pa.binary()))
     for _ in range(START_ROUNDS if sample else 0):
         model = Model.fitted(*model.expected(symbols, *pieces(length)), prior)
+    del sample, symbols
     for _ in range(ROUNDS):
         model = Model.fitted(*expected_counts(learnt, model), prior)
     return model
@@ -223,9 +226,12 @@ def expected_counts(documents: DataFrame, model: Model):
 
     columns = [f"s{s}" for s in range(STATES)]
     added = (documents.select("symbols").mapInArrow(count, "entry long, " + ", ".join(f"{c} double" for c in columns))
-             .groupBy("entry").agg(*(F.sum(c).alias(c) for c in columns)).toPandas())
+             .groupBy("entry").agg(*(F.sum(c).alias(c) for c in columns)).toArrow())
+    shared.destroy()
     total = np.zeros((size + STATES + 1, STATES))
-    total[added["entry"].to_numpy()] = added[columns].to_numpy()
+    for batch in added.to_batches():
+        for s, column in enumerate(columns):
+            total[batch["entry"].to_numpy(), s] = batch[column].to_numpy()
     return total[-1], total[size:-1], total[:size]
 
 
