@@ -1,6 +1,6 @@
 """Operators that prepare text corpora for language-model training.
 
-Every job is a function of (spark, root) over the tables `documents`, `benchmark`,
-`labels` and `pages`; the operators beneath take DataFrames and can be used alone.
+Every job is a function of (spark, root) over the tables `documents`, `benchmark`, `labels`,
+`pages`, `embeddings` and `conversations`; the operators beneath take DataFrames and can be used alone.
 A null text counts as an empty one throughout.
 """
