@@ -39,7 +39,7 @@ ROUNDING = 1e-6
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Vectors scaled to length 1; NaN for those without a direction."""
     with np.errstate(invalid="ignore", divide="ignore"):
-        vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=0)
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
