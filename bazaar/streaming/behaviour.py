@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from bazaar.session import ship_by_value
 from bazaar.sources.broker import decoded_messages, user_key
 from bazaar.streaming.jobs import LANDED_SCHEMA, file_stream, run_available
-from bazaar.streaming.state import apply_once
+from bazaar.streaming.state import apply_once, committed
 
 ship_by_value(__name__)
 
@@ -165,3 +165,45 @@ def final_hour_counts(spark: SparkSession, source: str, target: str, checkpoint:
 
     run_available(file_stream(spark, source, "behavior_msgs"), checkpoint, batch)
     return spark.read.schema("window_start timestamp, window_end timestamp, messages long").parquet(f"{target}/hours/batch=*")
+
+
+def merged_sessions(parts: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Join parts of sessions (user_key, session_start, session_end, events, views, bought) that lie no more than `gap` apart."""
+    order = Window.partitionBy("user_key").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("session_start") > reached + F.expr(f"INTERVAL {gap}"), F.lit(True))
+    numbered = parts.withColumn("opens", opens.cast("int")).withColumn("number", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_key", "number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"), F.sum("views").alias("views"), F.max("bought").alias("bought")).drop("number")
+
+
+def live_sessions(spark: SparkSession, source: str, target: str, checkpoint: str, lateness: str = "12 days") -> DataFrame:
+    """Each user's sessions so far: (user_key, session_start, session_end, events, views, bought).
+
+    An event that arrives late extends the session that it falls into and may join two. Sessions stay in the state
+    until the newest event is `lateness` past them; then they are appended to the closed ones and not read again.
+    """
+    schema = "user_key string, session_start timestamp, session_end timestamp, events long, views long, bought boolean"
+
+    def batch(events: DataFrame, batch_id: int) -> None:
+        def write(before: str | None, folder: str) -> None:
+            parts = events.select(user_key(events).alias("user_key"), F.col("event_ts").alias("session_start"), F.col("event_ts").alias("session_end"),
+                                  F.lit(1).cast("long").alias("events"), (F.col("event_type") == "view").cast("long").alias("views"),
+                                  (F.col("event_type") == "buy").alias("bought"))
+            if before:
+                parts = parts.unionByName(spark.read.schema(schema).parquet(f"{before}/open"))
+            merged_sessions(parts).write.mode("overwrite").parquet(f"{folder}/all")
+            sessions = spark.read.schema(schema).parquet(f"{folder}/all")
+            ended = sessions.crossJoin(F.broadcast(sessions.agg(F.max("session_end").alias("newest")))).withColumn(
+                "ended", F.expr(f"session_end < newest - INTERVAL {lateness}"))
+            ended.where("NOT ended").drop("newest", "ended").write.mode("overwrite").parquet(f"{folder}/open")
+            ended.where("ended").drop("newest", "ended").write.mode("overwrite").parquet(f"{target}/closed/batch={batch_id}")
+
+        apply_once(spark, f"{target}/state", batch_id, write)
+
+    stream = spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    run_available(stream, checkpoint, batch)
+    now = committed(spark, f"{target}/state")["path"]
+    closed = spark.read.schema(schema).parquet(f"{target}/closed/batch=*")
+    return closed.unionByName(spark.read.schema(schema).parquet(f"{now}/open"))
