@@ -215,6 +215,27 @@ def shortest_hops(edges: DataFrame, sources: DataFrame, max_hops: int | None = N
     return rounds.finish(reached)
 
 
+def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Least summed cost from every source to every vertex that it reaches: (source, id, distance).
+
+    ``edges(src, dst, cost)`` with costs of at least 0, ``sources(id)``. Each round relaxes the edges of the
+    vertices whose distance fell in the round before, until none falls; a longer path may cost less.
+    """
+    rounds = Rounds()
+    best = rounds.keep(sources.select(F.col("id").alias("source"), "id", F.lit(0.0).alias("distance")), 0)
+    fallen, i = best, 0
+    while not fallen.isEmpty():
+        i += 1
+        reached = (fallen.join(edges, fallen.id == edges.src).groupBy("source", F.col("dst").alias("id"))
+                   .agg(F.min(F.col("distance") + F.col("cost")).alias("new")))
+        merged = best.join(reached, ["source", "id"], "full")
+        merged = rounds.keep(merged.select("source", "id", F.least("distance", "new").alias("distance"),
+                                           F.coalesce(F.col("new") < F.col("distance"), F.col("distance").isNull()).alias("fell")), i)
+        best = merged.drop("fell")
+        fallen = merged.where("fell").drop("fell")
+    return rounds.finish(best)
+
+
 def bfs_paths(edges: DataFrame, starts: DataFrame, targets: DataFrame, max_hops: int) -> DataFrame:
     """Fewest-hop path from each start to any target, lexicographically smallest on ties.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.members import standardize_members
 from bazaar.operators import graph as G
 from bazaar.operators.relational import clean_lower, top_k_per_group
-from bazaar.session import work_dir
+from bazaar.session import cut_lineage, work_dir
 from bazaar.sources.tables import Tables
 
 SEEDS = [10000000000, 10000000001, 10000000002, 10000000003, 10000000004]
@@ -167,6 +167,19 @@ def follow_shortest_paths(spark: SparkSession, root: str, landmarks: list[int] |
                        F.col("distance").cast("int"))
 
 
+def follow_reach(spark: SparkSession, root: str, landmarks: list[int] | None = None) -> DataFrame:
+    """How strongly each landmark's posts reach every member along the best chain of follows: (member_id, landmark_id, reach).
+
+    A member gives each of the n members they follow the share 1/n of their attention; a chain multiplies the
+    shares. With ln(n) as the cost of a follow, the strongest chain is the cheapest path.
+    """
+    v, e = follow_graph(spark, root)
+    follows = e.groupBy("src").agg(F.count("*").alias("n"))
+    heard = e.join(follows, "src").select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.log(F.col("n").cast("double")).alias("cost"))
+    cost = G.shortest_distances(cut_lineage(heard), v.filter(F.col("id").isin(landmarks or LANDMARKS)))
+    return cost.select(F.col("id").alias("member_id"), F.col("source").alias("landmark_id"), F.exp(-F.col("distance")).alias("reach"))
+
+
 def follow_components(spark: SparkSession, root: str) -> DataFrame:
     """Weakly connected components labelled by their smallest member id."""
     v, e = follow_graph(spark, root)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from bazaar.operators.relational import scalar_row
 from bazaar.plans.sales import RANGE_END, RANGE_START, _enriched
-from bazaar.plans.shop import valid_orders
-from bazaar.sources.tables import SOURCE_TABLES, Tables, read_table
+from bazaar.operators.series import ar1_ma1
+from bazaar.plans.shop import sales_lines, valid_orders
+from bazaar.sources.tables import Tables, read_table
 
 
 def profile(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -196,6 +197,34 @@ def gmv_forecast_arima(spark: SparkSession, root: str, horizon: int = 14,
         "root_cat", F.date_add(F.lit(end), F.col("h") + 1).alias("day"), "forecast")
 
 
+def daily_units(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """(goods_id, units): each sold goods' units per day from start to end, days without sales 0."""
+    days = (end - start).days + 1
+    day = F.date_diff(F.to_date("order_ts"), F.lit(start))
+    sold = lines.select("goods_id", day.alias("day"), "qty").where(F.col("day").between(0, days - 1))
+    per_day = sold.groupBy("goods_id", "day").agg(F.sum("qty").cast("double").alias("units"))
+    by_day = per_day.groupBy("goods_id").agg(F.map_from_entries(F.collect_list(F.struct("day", "units"))).alias("by_day"))
+    units = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda d: F.coalesce(F.col("by_day")[d], F.lit(0.0)))
+    return by_day.select("goods_id", units.alias("units"))
+
+
+def goods_demand_forecast(spark: SparkSession, root: str, horizon: int = 14,
+                          start: dt.date = RANGE_START, end: dt.date = RANGE_END) -> DataFrame:
+    """Daily units of each goods for the next fortnight, by an ARIMA(1,1,1) model of its own.
+
+    A series is one row, so a batch of rows is fitted as one matrix.
+    """
+    t = Tables(spark, root)
+    series = daily_units(sales_lines(t.trade_orders, t.trade_lines), start, end)
+    fit = series.select("goods_id", F.element_at("units", -1).alias("last"), ar1_ma1("units").alias("m")).select("goods_id", "last", "m.*")
+    first = F.col("phi") * F.col("difference") + F.col("theta") * F.col("error")
+    steps = F.posexplode(F.sequence(F.lit(1), F.lit(horizon))).alias("at", "ahead")
+    # The differences fade as first * phi^0, phi^1, ...; their sum is the distance from the last level.
+    far = first * (1 - F.pow("phi", "ahead")) / (1 - F.col("phi"))
+    return fit.select("*", steps).select("goods_id", F.date_add(F.lit(end), F.col("ahead")).alias("day"),
+                                         F.greatest(F.col("last") + far, F.lit(0.0)).alias("forecast"), "phi", "theta")
+
+
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """Type, rows, nulls, exact distinct values and candidate-key flag of every column of a table.
 
@@ -226,10 +255,14 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
                       .alias("candidate_key"))
 
 
+DICTIONARY_TABLES = ["categories", "members", "member_changelog", "goods", "trade_orders", "trade_lines",
+                     "behavior_msgs", "access_lines", "reviews", "follows", "crawled_pages"]
+
+
 def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Data dictionary of the shop's source tables, one row per table column."""
     out = None
-    for name in SOURCE_TABLES:
+    for name in DICTIONARY_TABLES:
         p = column_profile(read_table(spark, root, name), name)
         out = p if out is None else out.unionByName(p)
     return out

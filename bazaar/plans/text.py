@@ -283,3 +283,15 @@ def search_recommend(spark: SparkSession, root: str, k: int = 10, related: int =
     (out.join(rel, "goods_id").select("query", "rank", "goods_id", "rel_rank", "other_id", "sim")
      .write.mode("overwrite").parquet(target))
     return out
+
+
+def topic_untagged_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews that speak of a topic without its hashtag: (topic, review_id, hits).
+
+    Every topic of any review is searched as a phrase; the reviews tagged with it are left out.
+    """
+    reviews = Tables(spark, root).reviews
+    tagged = cut_lineage(topic_rows(reviews).select("topic", "review_id"))
+    phrases = tagged.select("topic").distinct().select("topic", tokens(F.col("topic")).alias("terms")).where(F.size("terms") > 0)
+    found = TX.phrase_hits(cut_lineage(TX.postings(reviews, "review_id", "content")[0]), phrases, "review_id")
+    return found.join(tagged, ["topic", "review_id"], "left_anti").select("topic", "review_id", F.col("hits").cast("int"))
