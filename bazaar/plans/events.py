@@ -318,3 +318,18 @@ def member_interests(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     shared = per_category.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("member_id")))
     top = top_k_per_group(shared, ["member_id"], [F.desc("events"), F.asc("cat_id")], k)
     return top.select("member_id", F.col("rank").cast("int"), "cat_id", "cat_name", "events", "share")
+
+
+def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per query: its searches, and how many of them led to a view or a purchase before the user searched again."""
+    ev = distinct_columns(spark, root, "event_ts", "event_type", "member_id", "device_id", "query")
+    in_order = Window.partitionBy("user_key", "_sid").orderBy("event_ts", "event_id")
+    known = in_sessions(ev.where("member_id IS NOT NULL OR device_id IS NOT NULL"), "query")
+    followed = known.withColumn("search", F.count_if(F.col("event_type") == "search").over(in_order)).where("search > 0")
+    searches = followed.groupBy("user_key", "_sid", "search").agg(
+        F.max(F.when(F.col("event_type") == "search", F.col("query"))).alias("query"),
+        F.max(F.col("event_type") == "view").alias("viewed"), F.max(F.col("event_type") == "buy").alias("bought"))
+    query = normalize_query(F.col("query"))
+    counts = searches.withColumn("query", query).where("query <> ''").groupBy("query").agg(
+        F.count("*").alias("searches"), F.count_if("viewed").alias("viewed"), F.count_if("bought").alias("bought"))
+    return counts.select("*", (F.col("viewed") / F.col("searches")).alias("view_rate"), (F.col("bought") / F.col("searches")).alias("buy_rate"))

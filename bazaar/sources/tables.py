@@ -62,13 +62,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "crawled_pages": _schema(("page_id", T.LongType()), ("url", T.StringType()),
                              ("fetched_ts", T.TimestampType()), ("http_status", T.IntegerType()),
                              ("html", T.StringType())),
+    "rec_impressions": _schema(("list_id", T.LongType()), ("position", T.IntegerType()), ("goods_id", T.LongType()),
+                               ("member_id", T.LongType()), ("strategy", T.StringType()), ("scene", T.StringType()),
+                               ("shown_ts", T.TimestampType())),
+    "rec_clicks": _schema(("list_id", T.LongType()), ("position", T.IntegerType()), ("click_ts", T.TimestampType())),
     "embeddings": _schema(("vec_id", T.LongType()), ("embedding", T.ArrayType(T.FloatType())),
                           ("label", T.IntegerType())),
 }
 
 SOURCE_TABLES = ["categories", "members", "member_changelog", "goods", "goods_snapshots", "trade_orders",
                  "trade_lines", "behavior_msgs", "access_lines", "reviews", "follows",
-                 "crawled_pages"]
+                 "crawled_pages", "rec_impressions", "rec_clicks"]
 
 
 def table_path(root: str, name: str) -> str:
