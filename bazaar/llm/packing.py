@@ -8,6 +8,7 @@ that still takes it, which a segment tree over the free capacities finds.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,15 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.bpe import SPLIT_PATTERN, read_ranks
+from bazaar.llm.bpe import SPLIT_PATTERN, Encoder, read_ranks
 from bazaar.session import ship_by_value, work_dir
 
 ship_by_value(__name__)
 
 LENGTH = 2048
 ID_BYTES, POSITION_BYTES = "<u4", "<u4"
+LONG_GAP = 10_000
+"""White space beyond which tiktoken's split pattern may run out of stack; such texts are encoded by `bpe`, with the same ids."""
 
 
 class Capacities:
@@ -88,11 +91,17 @@ def packed(docs: DataFrame, target: str, length: int = LENGTH, tokenizer: str |
     def sequences(batches):
         encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN.replace(r"\P{White_Space}", r"\S").replace(r"\p{White_Space}", r"\s"),
                                     mergeable_ranks=ranks.value, special_tokens={})
-        end = len(ranks.value)
+        end, patient = len(ranks.value), None
         for batch in batches:
             rows, keys, parts = batch["row"].to_pylist(), batch["doc_id"].to_pylist(), []
             for doc, text in enumerate(batch["text"]):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end], ID_BYTES)
+                text = text.as_py() or ""
+                if len(text) >= LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text):
+                    patient = patient or Encoder(ranks.value)
+                    ids = patient.encode(text)
+                else:
+                    ids = encoder.encode_ordinary(text)
+                ids = np.array([*ids, end], ID_BYTES)
                 parts += [(doc, first, ids[first:first + length]) for first in range(0, len(ids), length)]
             found = pack([len(ids) for _, _, ids in parts], length)
             for begin in range(0, len(found), 512):

@@ -199,6 +199,23 @@ def test_packing(spark, docs, rows):
     assert sorted(50 - sum(lengths[i] for i in s) for s in found) == sorted(free)
 
 
+def test_packed_rows_give_every_document_back(spark, rows, tmp_path):
+    long = [(100, " " * 1_000_000 + "a"), (101, "word " * 3000)]
+    stored = packing.packed(spark.createDataFrame([*rows, *long], "doc_id long, text string"), str(tmp_path / "rows"))
+    decode, parts = bpe.Encoder(bpe.read_ranks()).tokens, collections.defaultdict(list)
+    for r in stored.collect():
+        ids, positions = np.frombuffer(r.ids, "<u4"), np.frombuffer(r.positions, "<u4")
+        for segment, a, b in zip(r.segments, r.cumulative_lengths, r.cumulative_lengths[1:]):
+            parts[segment.row, segment.doc_id].append((segment.first_token, ids[a:b].tolist()))
+            assert positions[a:b].tolist() == list(range(b - a))
+    found = []
+    for (_, doc_id), pieces in parts.items():
+        ids = [i for _, piece in sorted(pieces) for i in piece]
+        assert ids.pop() == len(decode)
+        found.append((doc_id, b"".join(decode[i] for i in ids).decode()))
+    assert sorted(found, key=repr) == sorted(((i, t or "") for i, t in [*rows, *long]), key=repr)
+
+
 def test_byte_pair_encoding(spark, docs, rows):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = bpe.read_ranks()
