@@ -47,7 +47,7 @@ FEWEST = f"(({SIMILARITY} * n_shingles + 99) div 100 + 14) div 15"
 RARE = 8
 """Rows up to which all pairs that share a shingle are counted; longer lists are tied as a whole."""
 FILTER_BITS = 1 << 26
-EXPANSION = 4_000_000
+EXPANSION = 1_000_000
 """Overlap increments that a task holds at a time."""
 
 
@@ -142,7 +142,7 @@ def learn_order(docs: DataFrame) -> Order:
 
     def count(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 _, codes, hashes = hashed_words(part["text"])
                 shingles, times = np.unique(shingle_sets(part["text"])[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -163,7 +163,7 @@ def sketch(docs: DataFrame, target: str) -> DataFrame:
 
     def sketches(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 values, begin, rank = shingle_sets(part["text"], Order(*shared.value))
                 size = np.diff(begin)
                 digests = [hashlib.blake2b(values[a:b].tobytes(), digest_size=16).digest() for a, b in zip(begin, begin[1:])]
@@ -282,7 +282,7 @@ def links(docs: DataFrame, candidates: DataFrame) -> DataFrame:
 
     def sets(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 values, begin, _ = shingle_sets(part["text"])
                 digests = [hashlib.blake2b(values[a:b].tobytes(), digest_size=16).digest() for a, b in zip(begin, begin[1:])]
                 same = np.array([d == s.as_py() for d, s in zip(digests, part["set"])], bool)  # ids may repeat with other texts
