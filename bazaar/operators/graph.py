@@ -306,6 +306,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     vertex's own attributes, so the state appears once per step.
     """
     n = vertices.count()
+    if not n:
+        return vertices.select("id", F.lit(0.0).alias("pagerank"))
     spark = edges.sparkSession
     links = edges.select("src", "dst", F.lit(False).alias("own"))
     own = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(True).alias("own"))

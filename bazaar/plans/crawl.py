@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bazaar.functions import tables as table_functions
 from bazaar.operators.relational import latest_per_key, trim_ws
 from bazaar.session import work_dir
 from bazaar.sources.html import canonical_url, extract_pages, price_value, resolve_links_udf
@@ -86,3 +87,16 @@ def competitor_price_changes(spark: SparkSession, root: str) -> DataFrame:
                      change.alias("change"),
                      F.when(F.col("prev_price") == 0, F.lit(None))
                      .otherwise(change.cast("double") / F.col("prev_price").cast("double")).alias("pct"))
+
+
+SPEC_SUMMARY = """
+SELECT s.spec_name, count(DISTINCT p.page_id) AS pages, count(DISTINCT s.spec_value) AS spec_values
+FROM {pages} p, LATERAL page_specs(p.html) s
+WHERE p.http_status = 200 AND s.spec_value IS NOT NULL
+GROUP BY s.spec_name"""
+
+
+def competitor_spec_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Which specifications competitors list: per name, the pages that have it and the values it takes."""
+    table_functions.register(spark)
+    return spark.sql(SPEC_SUMMARY, pages=Tables(spark, root).crawled_pages)

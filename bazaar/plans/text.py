@@ -18,6 +18,7 @@ from bazaar.operators import text as TX
 from bazaar.operators.relational import clean_lower, md5_bucket, scalar_row, top_k_per_group, trim_ws
 from bazaar.session import cut_lineage, work_dir
 from bazaar.sources.broker import distinct_events
+from bazaar.sources.exchange import read_csv, write_csv
 from bazaar.sources.tables import Tables
 
 
@@ -295,3 +296,11 @@ def topic_untagged_reviews(spark: SparkSession, root: str) -> DataFrame:
     phrases = tagged.select("topic").distinct().select("topic", tokens(F.col("topic")).alias("terms")).where(F.size("terms") > 0)
     found = TX.phrase_hits(cut_lineage(TX.postings(reviews, "review_id", "content")[0]), phrases, "review_id")
     return found.join(tagged, ["topic", "review_id"], "left_anti").select("topic", "review_id", F.col("hits").cast("int"))
+
+
+def review_csv_exchange(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write all reviews as CSV files for analysts, and read such files back; records that don't fit are kept aside."""
+    reviews = Tables(spark, root).reviews
+    target = target or work_dir(spark, "review_csv_exchange")
+    write_csv(reviews, f"{target}/files")
+    return read_csv(spark, f"{target}/files", reviews.schema, f"{target}/read")[0]

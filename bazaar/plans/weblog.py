@@ -21,7 +21,7 @@ LOG_PATTERN = (r'^(\S+) - (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) \+
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw log files as (line, log_source) rows, log_source being the file's folder and name."""
-    return (spark.read.text(path).select(
+    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
         F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)$", 1).alias("log_source")))
 
@@ -53,9 +53,9 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed, rejects
 
 
-def access_log_parse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Typed request rows written by UTC day; unparsable lines written to a rejects table."""
-    parsed, rejects = parse_lines(Tables(spark, root).access_lines)
+def access_log_parse(spark: SparkSession, logs: str, target: str | None = None) -> DataFrame:
+    """Typed request rows of the log files under `logs`, written by UTC day; unparsable lines written to a rejects table."""
+    parsed, rejects = parse_lines(read_log_files(spark, logs))
     target = target or work_dir(spark, "access_log_parse")
     write_partitioned(parsed, f"{target}/requests", ["day"])
     rejects.write.mode("overwrite").parquet(f"{target}/rejects")

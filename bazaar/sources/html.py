@@ -73,7 +73,9 @@ class _PageParser(HTMLParser):
         elif tag == "h1" and "goods-title" in cls and self.title is None:
             self._in_title = True
             self._title_buf = []
-        elif tag == "span" and "price" in cls and self.price is None and not self._price_depth:
+        elif tag == "span" and self._price_depth:
+            self._price_depth += 1
+        elif tag == "span" and "price" in cls and self.price is None:
             self._price_depth = 1
             self._price_buf = []
         elif tag == "div" and "sku" in cls and self.sku is None:
@@ -99,8 +101,9 @@ class _PageParser(HTMLParser):
             self._in_title = False
             self.title = "".join(self._title_buf)
         elif tag == "span" and self._price_depth:
-            self._price_depth = 0
-            self.price = "".join(self._price_buf)
+            self._price_depth -= 1
+            if not self._price_depth:
+                self.price = "".join(self._price_buf)
         elif tag == "li" and self._spec_ul:
             self._close_li()
         elif tag == "ul":
@@ -129,13 +132,14 @@ class _PageParser(HTMLParser):
 
 
 def parse_page(html: str | None) -> dict:
+    """The fields of a page. One that can't be parsed to its end has none, so it is rejected for its missing title."""
     p = _PageParser()
     if html:
         try:
             p.feed(html)
             p.close()
         except (AssertionError, ValueError):
-            pass
+            p = _PageParser()
     return {"sku": p.sku, "title": p.title, "price_text": p.price, "n_links": p.n_links,
             "hrefs": p.hrefs, "specs": p.specs}
 

@@ -86,7 +86,7 @@ def test_similarity_join_recall(spark, root):
 
 def test_jobs_run(spark, root):
     for fn in [crawl.crawl_goods_extract, crawl.crawl_frontier, crawl.page_spec_rows,
-               crawl.competitor_price_changes, weblog.access_log_parse, weblog.traffic_report,
+               crawl.competitor_price_changes, weblog.traffic_report,
                documents.order_documents_export, documents.order_document_find, documents.cell_table_scan,
                vectors.embedding_knn, vectors.embedding_pca]:
         assert fn(spark, root).count() >= 0, fn.__name__
