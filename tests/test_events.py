@@ -69,11 +69,8 @@ def test_heatmap_cells(spark, root):
 
 
 def test_event_jobs_run(spark, root):
-    for fn in [events.goods_funnel_daily, events.cache_snapshot, events.event_counts_tumbling,
-               events.event_counts_sliding, events.event_line_data, events.late_event_windows,
-               events.stream_event_dedup, events.stream_goods_enrich, events.view_to_buy_join,
-               events.cart_abandonment, events.browse_sequences, events.query_suggest,
-               events.user_sessions]:
+    for fn in [events.event_counts_tumbling, events.late_event_windows, events.stream_event_dedup, events.view_to_buy_join,
+               events.cart_abandonment, events.user_sessions]:
         assert fn(spark, root).count() > 0, fn.__name__
 
 

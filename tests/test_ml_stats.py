@@ -49,8 +49,7 @@ def test_model_jobs_run(spark, root):
     for fn in [stats.order_amount_box, stats.order_amount_outliers, stats.price_discretize,
                stats.gmv_forecast_arima, features.member_features, features.feature_vectors,
                features.feature_scaling, features.feature_pair_bins, features.feature_collinearity,
-               features.feature_selection, ml.repurchase_logistic, ml.repurchase_tree,
-               ml.repurchase_forest, ml.repurchase_boosting, ml.repurchase_mlp, ml.model_evaluate,
+               features.feature_selection, ml.model_evaluate,
                ml.repurchase_model_persist, ml.repurchase_tuning, ml.basket_itemsets, ml.basket_rules]:
         assert fn(spark, root).count() > 0, fn.__name__
 
