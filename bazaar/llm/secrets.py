@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,6 @@ LEAST_RUN = 16
 RUN = f"[A-Za-z0-9+/_=-]{{{LEAST_RUN},}}"
 """What the Markov models judge."""
 ORDINARY = "^(?:[_/+=-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|(?<![A-Za-z0-9])[0-9]{1,4}+))++$"
-LONGEST_ORDINARY = 200
 """Runs made like names: words and short numbers, joined by signs or capitals."""
 PART = "[A-Za-z0-9]+=*"
 """Parts of a run, between its signs. Padding belongs to the part before it."""
@@ -79,24 +79,48 @@ workflow wrapper write xml year zone
 """.split()
 """Words that identifiers and paths are made of."""
 
-SPAN = "array<struct<start: int, end: int, value: string>>"
+BLOCK = 64
+PIECE = 4096
+"""Entries and characters that are dealt with together, so that work grows evenly with a text and its matches."""
+
+
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """An expression that uses a value several times, computed once."""
+    return F.get(F.transform(F.array(value), expression), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each integer of an array, those before it combined, from 0 on.
+
+    What aggregate() accumulates is copied at every step, so it is kept short: within a
+    block, and from block to block."""
+
+    def upto(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.array(start), lambda x, v: F.array_append(x, combine(F.element_at(x, -1), v)))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
+        return using(upto(totals, F.lit(0)), lambda starts: F.flatten(F.transform(
+            blocks, lambda block, i: F.slice(upto(block, F.get(starts, i)), 1, F.size(block)))))
+
+    return using(values, lambda v: using(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(v) / BLOCK).cast("int")), lambda i: F.slice(v, i * BLOCK + 1, BLOCK)), joined))
 
 
 def matches(text: Column, pattern: str) -> Column:
     """All leftmost, non-overlapping matches as (start, end, value), in code points."""
     between_and_hit = F.zip_with(
         F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
+        lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.coalesce(F.length(hit), F.lit(0)).alias("length"), hit.alias("hit")))
 
-    def append(so_far: Column, x: Column) -> Column:
-        start = so_far["end"] + x["gap"]
-        end = start + F.length(x["hit"])
-        return F.when(x["hit"].isNull(), so_far).otherwise(F.struct(end.alias("end"), F.array_append(
-            so_far["spans"], F.struct(start.alias("start"), end.alias("end"), x["hit"].alias("value"))).alias("spans")))
+    def placed(x: Column, before: Column) -> Column:
+        start = before + x["gap"]
+        return F.struct(start.alias("start"), (start + x["length"]).alias("end"), x["hit"].alias("value"))
 
-    none = F.array().cast(SPAN)
-    found = F.aggregate(between_and_hit, F.struct(F.lit(0).alias("end"), none.alias("spans")), append, lambda x: x["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    found = using(between_and_hit, lambda all_: F.zip_with(
+        all_, running(F.transform(all_, lambda x: x["gap"] + x["length"]), lambda a, b: a + b), placed))
+    return F.when(text.rlike(pattern), F.filter(found, lambda s: s["value"].isNotNull())).otherwise(
+        F.array().cast("array<struct<start: int, end: int, value: string>>"))
 
 
 def known_secrets(text: Column) -> dict[str, Column]:
@@ -113,26 +137,29 @@ def assigned(match: Column) -> Column:
 def scan(docs: DataFrame, *keep: str, text: str = "text") -> DataFrame:
     """The kept columns, the known secrets of each kind and, as `runs`, what key-like runs hold outside them."""
     body = F.coalesce(F.col(text), F.lit(""))
-    found = docs.select(*keep, *(c.alias(kind) for kind, c in known_secrets(body).items()), matches(body, RUN).alias("runs"))
-    known = F.concat(*(F.col(kind) for kind in PATTERNS))
-    return found.withColumn("runs", F.when(F.size(known) == 0, F.col("runs")).otherwise(
-        F.flatten(F.transform("runs", lambda r: outside(r, known)))))
+    found = docs.select(*keep, body.alias("body"), *(c.alias(kind) for kind, c in known_secrets(body).items()))
+    known = F.concat(*(F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))) for kind in PATTERNS))
+    found = found.withColumn("rest", replaced(F.col("body"), known, lambda s, done: F.repeat(F.lit(" "), s["end"] - F.greatest(s["start"], done))))
+    return found.withColumn("runs", matches(F.col("rest"), RUN)).drop("body", "rest")
+
 
+def replaced(text: Column, spans: Column, fill: Callable[[Column, Column], Column]) -> Column:
+    """The text with fill(span, done) in place of each span, in any order; `done` is where the text before it that is dealt with ends."""
+    def span(start: Column, order: int, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"))
 
-def outside(run: Column, known: Column) -> Column:
-    """The pieces of a run that no known span covers, if long enough for a run of their own."""
+    def cut(pieces: Column) -> Column:
+        borders = F.transform(pieces, lambda _, i: span((i + 1) * PIECE, 0, (i + 1) * PIECE))
+        stops = F.array_sort(F.concat(borders, F.transform(spans, lambda s: span(s["start"], 1, s["end"]))))
 
-    def piece(begin: Column, end: Column) -> Column:
-        return F.struct(begin.alias("start"), end.alias("end"), F.substr(run["value"], begin - run["start"] + 1, end - begin).alias("value"))
+        def part(stop: Column, done: Column) -> Column:
+            before = F.substr(F.get(pieces, F.floor(done / PIECE).cast("int")), done % PIECE + 1, F.greatest(stop["start"] - done, F.lit(0)))
+            return F.concat(F.coalesce(before, F.lit("")), F.when(stop["order"] == 1, fill(stop, done)).otherwise(""))
 
-    def upto(x: Column, end: Column) -> Column:
-        return F.when(end - x["end"] >= LEAST_RUN, F.array_append(x["pieces"], piece(x["end"], end))).otherwise(x["pieces"])
+        return using(stops, lambda all_: F.array_join(F.zip_with(all_, running(F.transform(all_, lambda s: s["end"]), lambda a, b: F.greatest(a, b)), part), ""))
 
-    within = F.array_sort(F.filter(known, lambda s: (run["start"] < s["end"]) & (run["end"] > s["start"])))
-    start = F.struct(run["start"].alias("end"), F.array().cast(SPAN).alias("pieces"))
-    return F.when(F.size(within) == 0, F.array(run)).otherwise(F.aggregate(
-        within, start, lambda x, s: F.struct(F.greatest(x["end"], s["end"]).alias("end"), upto(x, s["start"]).alias("pieces")),
-        lambda x: upto(x, run["end"])))
+    return F.when(F.size(spans) == 0, text).otherwise(
+        using(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), cut))
 
 
 def characters(value: Column) -> Column:
@@ -169,7 +196,7 @@ def train(scanned: DataFrame) -> list[float]:
     """
     values = F.concat(F.transform("assign", lambda s: assigned(s["value"])), F.transform("access", lambda s: s["value"]),
                       F.transform("hex", lambda s: s["value"]))
-    names = F.filter(F.transform("runs", lambda s: s["value"]), lambda v: (F.length(v) <= LONGEST_ORDINARY) & v.rlike(ORDINARY))
+    names = F.filter(F.transform("runs", lambda s: s["value"]), lambda v: v.rlike(ORDINARY))
     labelled = (scanned.select(values.alias("values"), F.lit(True).alias("random"))
                 .unionByName(scanned.select(names.alias("values"), F.lit(False).alias("random"))))
     counted = (labelled.select("random", F.explode("values").alias("value"))
@@ -272,16 +299,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 def redacted(text: Column, spans: Column, mark: str = "<secret>") -> Column:
     """The text with every span, overlapping ones together, replaced by a mark."""
-
-    def add(so_far: Column, s: Column) -> Column:
-        apart = s["start"] >= so_far["end"]
-        piece = F.concat(F.substr(text, so_far["end"] + 1, F.greatest(s["start"] - so_far["end"], F.lit(0))), F.lit(mark))
-        return F.struct(F.greatest(so_far["end"], s["end"]).alias("end"),
-                        F.when(apart, F.array_append(so_far["kept"], piece)).otherwise(so_far["kept"]).alias("kept"))
-
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("kept"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, add, lambda x: F.concat(F.array_join(x["kept"], ""), F.substr(text, x["end"] + 1))))
+    return replaced(text, spans, lambda s, done: F.when(s["start"] >= done, F.lit(mark)).otherwise(""))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

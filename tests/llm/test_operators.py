@@ -261,3 +261,35 @@ def test_every_repeated_word_has_emissions(spark, monkeypatch):
     monkeypatch.setattr(language_model, "train", lambda encoded, prior: sizes.append(len(prior)) or train(encoded, prior))
     found = language_model.scored(docs.unionByName(docs)).collect()
     assert sizes == [len(words) + 2] and len(found) == 1000 and all(r.score < 0 for r in found)
+
+
+def test_text_full_of_secrets(spark):
+    """A text with tens of thousands of strings that are made up for this test, one of them across the pieces a text is dealt with in."""
+    pick = random.Random(8)
+    found = [f"{pick.getrandbits(64):016x}" for _ in range(60_000)]
+    text = "é" * 4_090 + " " + " ".join(found)
+    docs = spark.createDataFrame([(1, text), (2, "word_" * 200_000)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in secrets.secret_spans(docs).collect()}
+    expected = ",".join(f"hex:{m.start()}:{m.end()}" for m in re.finditer("[0-9a-f]{16,}", text))
+    assert rows[1].n_hex == 60_000 and rows[1].spans == expected and rows[1].base_sha256 == hashlib.sha256(expected.encode()).hexdigest()
+    assert rows[2].spans == ""
+    clean = {r.doc_id: r.text for r in corpus_pipeline.redact_secrets(spark, docs, "").collect()}
+    assert clean[1] == re.sub("[0-9a-f]{16,}", "<secret>", text) and clean[2] == "word_" * 200_000
+
+
+def test_known_secrets_equal_plain_patterns(spark, small_root):
+    """All texts of a table, and one with made-up secrets that overlap."""
+    patterns = {
+        "assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+    least = {"assign": 12, "access": 18, "hex": 16}
+    made_up = "😀 token=AKIA" + "12345678" * 3 + "abcdef secret: 'short' Api_Key:" + "0a" * 9 + "\nAKIA" + "7" * 20 + "ff"
+    docs = spark.read.parquet(f"{small_root}/documents.parquet").select("doc_id", "text").unionByName(
+        spark.createDataFrame([(-1, made_up)], "doc_id long, text string"))
+    found = {r.doc_id: r for r in secrets.secret_spans(docs).collect()}
+    for doc_id, text in docs.collect():
+        spans = [(m.start(), order, m.end(), kind) for order, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, text or "")
+                 if len(m[2] if kind == "assign" else m[0]) >= least[kind]]
+        joined = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans))
+        assert found[doc_id].base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert (found[doc_id].n_assign, found[doc_id].n_access, found[doc_id].n_hex) == tuple(sum(s[3] == k for s in spans) for k in patterns)
