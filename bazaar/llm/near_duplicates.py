@@ -13,8 +13,8 @@ that can hold a link:
    inside groups.
 3. Groups are multiplied block by block. Overlap counts are accumulated per pair, pairs
    below the bound their sizes imply are dropped, and only the links that connect
-   something new leave the task. A group beyond BLOCK_SHINGLES is cut into parts, and each
-   pair of parts is a block of its own.
+   something new leave the task. A group beyond BLOCK_SHINGLES is cut into parts, of which
+   two make a block.
 """
 
 from __future__ import annotations
@@ -230,15 +230,16 @@ def block_links(rows: np.ndarray, values: np.ndarray, begin: np.ndarray) -> tupl
     """Links that connect the rows of a block as all of its links do."""
     size, label = np.diff(begin), np.arange(len(rows))
     _, column, times = np.unique(values, return_inverse=True, return_counts=True)
-    doc = np.repeat(np.arange(len(rows)), size)
+    doc, column = np.repeat(np.arange(len(rows), dtype=np.int32), size), column.astype(np.int32)
     used = times[column] > 1
     doc, column = doc[used], column[used]
     by_column = np.argsort(column, kind="stable")
     listed = doc[by_column]
     end = np.searchsorted(column[by_column], column, side="right")
-    at = np.empty(len(doc), np.int64)
-    at[by_column] = np.arange(len(doc)) + 1
+    at = np.empty(len(doc), np.int32)
+    at[by_column] = np.arange(1, len(doc) + 1)
     partners = end - at
+    del column, by_column, end
     row_end = np.searchsorted(doc, np.arange(len(rows)), side="right")
     work = np.concatenate(([0], np.cumsum(partners)))
     first = 0
@@ -249,7 +250,7 @@ def block_links(rows: np.ndarray, values: np.ndarray, begin: np.ndarray) -> tupl
         a, b = (row_end[first - 1] if first else 0), row_end[last - 1]
         times = partners[a:b]
         other = listed[np.repeat(at[a:b] - np.cumsum(times) + times, times) + np.arange(times.sum())]
-        pair = np.repeat(doc[a:b] - first, times) * len(rows) + other
+        pair = np.repeat(doc[a:b].astype(np.int64) - first, times) * len(rows) + other
         overlap = np.bincount(pair, minlength=1)
         pair = np.flatnonzero(overlap)
         one, two = pair // len(rows) + first, pair % len(rows)
@@ -275,7 +276,9 @@ def connect(label: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
 
 def links(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """(src, dst) between candidate rows: enough of all links to connect what they connect."""
-    weight = candidates.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"), F.count("*").alias("sets"))
+    total = F.sum("n_shingles")
+    parts = F.when(total <= BLOCK_SHINGLES, 1).otherwise(F.ceil(2 * total / BLOCK_SHINGLES)).cast("int")
+    weight = candidates.groupBy("group").agg(parts.alias("parts"), F.count("*").alias("sets"))
     placed = (candidates.join(weight.where("sets > 1"), "group")
               .withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
               .select(F.col("doc_id").alias("id"), "row", "set", "group", "parts", "part", "text_key"))
@@ -300,7 +303,7 @@ def links(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     texts = likely.select(F.col("doc_id").cast("long"), "text").join(placed, F.col("doc_id").eqNullSafe(F.col("id")))
     rows = (texts.select("text", "row", "set", "group", "parts", "part")
             .mapInArrow(sets, "row long, group long, parts int, part int, shingles array<long>"))
-    others = F.sequence(F.lit(0), F.col("parts") - 1)
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != F.col("part")) | (F.col("parts") == 1))
     blocks = rows.withColumn("other", F.explode(others)).select(
         "row", "group", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "shingles")
     return blocks.groupBy("group", "p", "q").applyInArrow(multiply, "src long, dst long")

@@ -293,3 +293,12 @@ def test_known_secrets_equal_plain_patterns(spark, small_root):
         joined = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans))
         assert found[doc_id].base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
         assert (found[doc_id].n_assign, found[doc_id].n_access, found[doc_id].n_hex) == tuple(sum(s[3] == k for s in spans) for k in patterns)
+
+
+def test_near_duplicates_of_a_divided_group(spark, monkeypatch):
+    """A chain of texts, each linked with its neighbours only, in blocks far smaller than the group."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 700)
+    words = [f"w{i}" for i in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(words[8 * i:8 * i + 100])) for i in range(30)] + [(90, "of another kind altogether, this")], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {i: 0 for i in range(30)} | {90: 90}
