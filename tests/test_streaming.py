@@ -3,12 +3,14 @@
 import datetime as dt
 import decimal
 import json
+import os
 
 import pytest
 
 from bazaar.plans.recommend import refresh_lists
 from bazaar.sources.tables import SCHEMAS
-from bazaar.streaming import behaviour, shop
+from bazaar.sources.broker import with_payload
+from bazaar.streaming import behaviour, jobs, shop
 from bazaar.streaming.jobs import LANDED_SCHEMA, hot_topics
 from bazaar.streaming.state import apply_once, committed
 
@@ -159,3 +161,13 @@ def test_topic_ranking_survives_a_crash_before_it_is_current(spark, tmp_path, mo
             stream.run(hot_topics, [review(2, "tea"), review(3, "nut")])
     got = stream.run(hot_topics, [])
     assert {r[2:] for r in got if r[0] == T0} == {(1, "tea", 2), (2, "nut", 1)}
+
+
+def test_messages_of_one_file_are_decoded_on_all_cores(spark, tmp_path, monkeypatch):
+    parts = []
+    monkeypatch.setattr(jobs, "with_payload", lambda messages: parts.append(messages.rdd.getNumPartitions()) or with_payload(messages), raising=False)
+    stream = Source(spark, tmp_path, SCHEMAS["behavior_msgs"])
+    rows = [message(i % 20, i % 20, i, i) for i in range(40)]
+    assert [r[0] for r in stream.run(jobs.land_behaviour, rows)] == list(range(20))
+    assert [r[0] for r in stream.run(jobs.land_behaviour, [message(3, 3, 90, 90), message(70, 3, 91, 91)])] == [*range(20), 70]
+    assert parts == [spark.sparkContext.defaultParallelism] * 2
