@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bazaar.session import ship_by_value
 from bazaar.sources.broker import decoded_messages, user_key
-from bazaar.streaming.jobs import LANDED_SCHEMA, file_stream, run_available
+from bazaar.streaming.jobs import LANDED_SCHEMA, arriving, file_stream, run_available
 from bazaar.streaming.state import apply_once, committed
 
 ship_by_value(__name__)
@@ -24,9 +24,9 @@ ship_by_value(__name__)
 CART_WINDOW_US = 2 * 3600 * 1_000_000
 
 
-def landed_stream(spark: SparkSession, folder: str, lateness: str, max_files: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, folder: str, lateness: str, max_files: int | None = None) -> DataFrame:
     """Landed events about goods as they arrive, with their user key and a watermark on event time."""
-    events = spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(folder)
+    events = arriving(spark, folder, LANDED_SCHEMA, max_files)
     return events.withWatermark("event_ts", lateness).withColumn("user_key", user_key(events))
 
 
@@ -202,8 +202,7 @@ def live_sessions(spark: SparkSession, source: str, target: str, checkpoint: str
 
         apply_once(spark, f"{target}/state", batch_id, write)
 
-    stream = spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    run_available(stream, checkpoint, batch)
+    run_available(arriving(spark, source, LANDED_SCHEMA), checkpoint, batch)
     now = committed(spark, f"{target}/state")["path"]
     closed = spark.read.schema(schema).parquet(f"{target}/closed/batch=*")
     return closed.unionByName(spark.read.schema(schema).parquet(f"{now}/open"))

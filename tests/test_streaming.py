@@ -171,3 +171,15 @@ def test_messages_of_one_file_are_decoded_on_all_cores(spark, tmp_path, monkeypa
     assert [r[0] for r in stream.run(jobs.land_behaviour, rows)] == list(range(20))
     assert [r[0] for r in stream.run(jobs.land_behaviour, [message(3, 3, 90, 90), message(70, 3, 91, 91)])] == [*range(20), 70]
     assert parts == [spark.sparkContext.defaultParallelism] * 2
+
+
+@pytest.mark.parametrize("job, table, row", [
+    (jobs.live_goods_counts, "behavior_msgs", lambda i: message(i, i, i, i, goods=5)),
+    (shop.live_sales_board, "trade_orders", lambda i: order(i, "paid", i)),
+], ids=["goods_counts", "sales_board"])
+def test_backlog_of_small_files_is_one_micro_batch(spark, tmp_path, job, table, row):
+    stream = Source(spark, tmp_path, SCHEMAS[table])
+    for i in range(1, 4):
+        spark.createDataFrame([row(i)], stream.schema).coalesce(1).write.mode("append").parquet(stream.source)
+    assert stream.run(job, [])
+    assert [name for name in os.listdir(f"{stream.checkpoint}/commits") if name.isdigit()] == ["0"]
