@@ -183,3 +183,11 @@ def test_backlog_of_small_files_is_one_micro_batch(spark, tmp_path, job, table,
         spark.createDataFrame([row(i)], stream.schema).coalesce(1).write.mode("append").parquet(stream.source)
     assert stream.run(job, [])
     assert [name for name in os.listdir(f"{stream.checkpoint}/commits") if name.isdigit()] == ["0"]
+
+
+def test_sales_board_holds_the_latest_version_of_each_order(spark, tmp_path):
+    stream = Source(spark, tmp_path, SCHEMAS["trade_orders"])
+    stream.run(shop.live_sales_board, [order(1, "paid", 1), order(1, "shipped", 4, "12.00"), order(2, "paid", 1)])
+    stream.run(shop.live_sales_board, [order(2, "refunded", 9), order(1, "paid", 2)])
+    held = spark.read.parquet(f"{committed(spark, f'{stream.out}/board')['path']}/orders").select("order_id", "new.counted", "new.cents")
+    assert sorted(map(tuple, held.collect())) == [(1, True, 1200), (2, False, 1000)]
