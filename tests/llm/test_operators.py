@@ -302,3 +302,14 @@ def test_near_duplicates_of_a_divided_group(spark, monkeypatch):
     docs = spark.createDataFrame([(i, " ".join(words[8 * i:8 * i + 100])) for i in range(30)] + [(90, "of another kind altogether, this")], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert found == {i: 0 for i in range(30)} | {90: 90}
+
+
+def test_few_frequent_shingles_tie_no_groups(spark):
+    """Twelve pairs of sets that all share one shingle stay apart; a dozen that share many are one group."""
+    rows = [(i, i, i, 100, bytes([i]), [7] + [100 * (i // 2) + n for n in range(100, 110)]) for i in range(24)]
+    rows += [(i, i, i, 100, bytes([i]), [7] + list(range(5000, 5010))) for i in range(24, 36)]
+    sketches = spark.createDataFrame(rows, "row long, doc_id long, text_key long, n_shingles long, set binary, first array<long>")
+    groups = collections.defaultdict(set)
+    for r in near_duplicates.candidate_groups(sketches).collect():
+        groups[r.group].add(r.row)
+    assert sorted(map(sorted, groups.values())) == [[i, i + 1] for i in range(0, 24, 2)] + [list(range(24, 36))]
