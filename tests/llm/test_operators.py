@@ -313,3 +313,8 @@ def test_few_frequent_shingles_tie_no_groups(spark):
     for r in near_duplicates.candidate_groups(sketches).collect():
         groups[r.group].add(r.row)
     assert sorted(map(sorted, groups.values())) == [[i, i + 1] for i in range(0, 24, 2)] + [list(range(24, 36))]
+
+
+def test_order_of_shingles_counts_all_documents(spark):
+    docs = spark.range(40_000).select(F.format_string("every word%s", F.col("id") % 2).alias("text"))
+    assert sorted(near_duplicates.learn_order(docs).frequency) == sorted(int(8 * np.log2(n)) for n in (40_000, 20_000, 20_000))
