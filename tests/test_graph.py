@@ -64,6 +64,23 @@ def test_pagerank_matches_power_iteration(spark, root):
     assert all(abs(got[v] - rank[v]) <= 1e-6 * rank[v] for v in verts)
 
 
+def test_small_ranks_need_few_steps(spark):
+    # a chain halves the rank at each member, so the last one has about a millionth of a millionth
+    n, chain = 24, 22
+    edges = [(0, 1), (1, 0)] + [(i, j) for i in range(1, chain) for j in (i + 1, 0)]
+    edges = sorted(set(edges))
+    out = Counter(s for s, _ in edges)
+    rank = [1.0] + [0.0] * (n - 1)
+    for _ in range(600):
+        new = [0.15] + [0.0] * (n - 1)
+        new[0] += 0.85 * sum(rank[v] for v in range(n) if not out[v])
+        for s, t in edges:
+            new[t] += 0.85 * rank[s] / out[s]
+        rank = new
+    got = G.pagerank(spark.createDataFrame([(i,) for i in range(n)], "id long"), spark.createDataFrame(edges, "src long, dst long"), seeds=[0], max_iter=150)
+    assert all(abs(r.pagerank - rank[r.id]) <= 1e-6 * rank[r.id] for r in got.collect())
+
+
 def test_label_propagation_matches_python(spark, root):
     verts, edges = _py_graph(spark, root)
     nb = defaultdict(set)
